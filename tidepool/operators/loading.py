@@ -284,10 +284,10 @@ def copy_into(target: LoadTarget, files: DataFrame, parse, run_dir: str, *, on_e
         chosen = candidates.join(seen, FILE_KEY, "left_anti")
     chosen = chosen.select(*candidates.columns)
     parsed = parse(chosen)
-    parsed.write.parquet(os.path.join(run_dir, "parsed"))
+    parsed.write.mode("overwrite").parquet(os.path.join(run_dir, "parsed"))
     parsed = spark.read.parquet(os.path.join(run_dir, "parsed"))
     report = file_report(parsed, chosen, lineage[-1])
-    report.write.parquet(os.path.join(run_dir, "report"))
+    report.write.mode("overwrite").parquet(os.path.join(run_dir, "report"))
     report = spark.read.parquet(os.path.join(run_dir, "report"))
 
     if on_error == "abort":

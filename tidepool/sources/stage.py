@@ -24,12 +24,18 @@ from tidepool.operators.versions import latest_per_key
 FILE_KEY = ["file_name", "file_modified"]
 
 
+def utc_wall_time(instant: Column) -> Column:
+    """An instant as UTC wall time (``timestamp_ntz``), whatever the session time zone."""
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), epoch)
+
+
 def read_stage_folder(spark: SparkSession, path: str, file_format: str | None = None,
                       path_glob: str | None = None) -> DataFrame:
     """List a folder recursively as a stage: one row per file, content as UTF-8 text.
 
-    Empty files are kept.  ``file_format`` tags every row; without it the
-    extension names the format.
+    The binary file source does not list empty files; they carry no records.
+    ``file_format`` tags every row; without it the extension names the format.
     """
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
     if path_glob:
@@ -39,7 +45,7 @@ def read_stage_folder(spark: SparkSession, path: str, file_format: str | None =
     relative = F.regexp_replace(F.col("path"), "^.*?" + re.escape(root.split("://")[-1]), "")
     fmt = F.lit(file_format) if file_format else F.lower(F.regexp_extract(F.col("path"), r"\.([^./]+)$", 1))
     return files.select(relative.alias("file_name"), fmt.alias("file_format"),
-                        F.col("modificationTime").cast("timestamp_ntz").alias("last_modified"),
+                        utc_wall_time(F.col("modificationTime")).alias("last_modified"),
                         F.decode(F.col("content"), "UTF-8").alias("content"))
 
 
