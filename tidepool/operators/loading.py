@@ -85,9 +85,12 @@ def typed_record(values: Sequence[Column], columns: Sequence[ColumnSpec], n_fiel
             out = convert(value, spec.data_type)
             fail = F.when(value.isNotNull() & out.isNull(), F.lit("cast"))
             typed.append(out.alias(spec.name))
-        checks.append(F.when(fail.isNotNull(), F.struct(F.lit(spec.name).alias("column_name"),
-                                                         fail.alias("error_kind"), value.alias("raw_value"))))
-    field_errors = F.filter(F.array(*checks), lambda e: e.isNotNull())
+        error = F.struct(F.lit(spec.name).alias("column_name"), fail.alias("error_kind"),
+                         value.alias("raw_value"))
+        checks.append(F.when(fail.isNotNull(), F.array(error)).otherwise(F.array().cast(
+            "array<struct<column_name:string,error_kind:string,raw_value:string>>")))
+    # Concatenating zero-or-one-element arrays stays in generated code (no lambda).
+    field_errors = F.flatten(F.array(*checks))
     count_error = F.array(F.struct(F.lit(None).cast("string").alias("column_name"),
                                    F.lit("column_count").alias("error_kind"),
                                    F.lit(None).cast("string").alias("raw_value")))
@@ -108,11 +111,18 @@ def field_values(raw_fields: Column, count: int, null_tokens: Sequence[str] = ("
 def parse_delimited(files: DataFrame, columns: Sequence[ColumnSpec], *, skip_header: int = 1,
                     delimiter: str = ",", null_tokens: Sequence[str] = ("", "NULL", "\\N"),
                     trim: bool = True, truncate_columns: bool = False) -> DataFrame:
-    """Records of delimited files bound to ``columns`` by position, with errors."""
+    """Records of delimited files bound to ``columns`` by position, with errors.
+
+    Field text is computed once per field in its own projection, then typed
+    and checked from those columns, so no field is unquoted or matched twice.
+    """
     records = delimited_records(files, skip_header, delimiter)
     values = field_values(F.col("raw_fields"), len(columns), null_tokens, trim)
-    typed, errors = typed_record(values, columns, F.col("n_fields"), truncate_columns)
-    return records.select(*FILE_KEY, "line_number", *typed, errors.alias("errors"))
+    texts = records.select(*FILE_KEY, "line_number", "n_fields",
+                           *[v.alias(f"_t{i}") for i, v in enumerate(values)])
+    typed, errors = typed_record([F.col(f"_t{i}") for i in range(len(columns))], columns,
+                                 F.col("n_fields"), truncate_columns)
+    return texts.select(*FILE_KEY, "line_number", *typed, errors.alias("errors"))
 
 
 def record_schema(columns: Sequence[ColumnSpec], lineage: Sequence[tuple[str, str]]) -> StructType:
@@ -141,24 +151,30 @@ class LoadTarget:
         self.path = path
         self.schema = schema
         self.name = name
-        self._seq = 0
+        self._log_rows: list[tuple[int, str, str | None]] | None = None
 
     # -- commit log -------------------------------------------------------
     def _log(self) -> list[tuple[int, str, str | None]]:
-        """The commit log: one small row per append, delete or truncate."""
-        try:
-            rows = self.spark.read.parquet(os.path.join(self.path, "_log")).collect()
-        except AnalysisException:
-            return []
-        return sorted((r["seq"], r["action"], r["load_id"]) for r in rows)
+        """The commit log: one small row per append, delete or truncate.
+
+        Read once per target object and then kept in step by this object's
+        own commits (a table has one writer).
+        """
+        if self._log_rows is None:
+            try:
+                rows = self.spark.read.schema(LOG_SCHEMA).parquet(os.path.join(self.path, "_log")).collect()
+            except AnalysisException:
+                rows = []
+            self._log_rows = sorted((r["seq"], r["action"], r["load_id"]) for r in rows)
+        return self._log_rows
 
     def _append_log(self, action: str, load_id: str | None) -> int:
         log = self._log()
         seq = (log[-1][0] if log else 0) + 1
         df = self.spark.createDataFrame([(seq, action, load_id, dt.datetime.now(dt.timezone.utc)
-                                          .replace(tzinfo=None))],
-                                        "seq bigint, action string, load_id string, at timestamp_ntz")
+                                          .replace(tzinfo=None))], LOG_SCHEMA)
         df.coalesce(1).write.mode("append").parquet(os.path.join(self.path, "_log"))
+        self._log_rows = [*log, (seq, action, load_id)]
         return seq
 
     def _reset_seq(self, actions: Sequence[str]) -> int:
@@ -217,6 +233,8 @@ class LoadTarget:
         self._append_log("truncate", None)
 
 
+LOG_SCHEMA = "seq bigint, action string, load_id string, at timestamp_ntz"
+
 LEDGER_SCHEMA = StructType.fromJson({"type": "struct", "fields": [
     {"name": n, "type": t, "nullable": True, "metadata": {}} for n, t in [
         ("table_name", "string"), ("file_name", "string"), ("file_modified", "timestamp_ntz"),

@@ -29,7 +29,8 @@ DOCUMENT_FORMATS = ["json", "json_array"]
 
 
 def document_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return stg.file_versions(read_table(spark, tables_dir, "stage_files"), DOCUMENT_FORMATS)
+    listing = stg.spread_listing(read_table(spark, tables_dir, "stage_files"))
+    return stg.file_versions(listing, DOCUMENT_FORMATS)
 
 
 def order_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -36,7 +36,7 @@ XML_LINEAGE = [("file_name", "string"), ("file_modified", "timestamp_ntz"), ("ro
 
 
 def stage_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "stage_files")
+    return stg.spread_listing(read_table(spark, tables_dir, "stage_files"))
 
 
 def csv_files(spark: SparkSession, tables_dir: str) -> DataFrame:

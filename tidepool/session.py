@@ -24,6 +24,7 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -52,17 +53,19 @@ def apply_settings(spark: SparkSession) -> None:
 def storage_root(spark: SparkSession) -> str:
     """Shared folder for written tables: ``spark.checkpoint.dir``.
 
-    A local session without the setting gets a new private folder; a cluster
-    session without it is refused, since a machine-local folder would not be
-    visible to other executors.
+    The setting is read from the session.  A local session without it gets a
+    new private folder (kept under ``tidepool.storage.dir``, since Spark does
+    not let the core setting change at runtime); a cluster session without
+    it is refused, as a machine-local folder would not be visible to other
+    executors.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get("tidepool.storage.dir", None)
     if not root:
         master = spark.sparkContext.master
         if not master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs")
         root = tempfile.mkdtemp(prefix="tidepool-")
-        spark.conf.set("spark.checkpoint.dir", root)
+        spark.conf.set("tidepool.storage.dir", root)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(os.path.join(root, "_lineage"))
     return root

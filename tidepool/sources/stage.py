@@ -67,6 +67,20 @@ def matching_files(files: DataFrame, pattern: str) -> DataFrame:
     return files.filter(F.col("file_name").rlike(f"^(?:{pattern})\\z"))
 
 
+def spread_listing(listing: DataFrame) -> DataFrame:
+    """Deal the files of a narrow listing over every core before they are parsed.
+
+    A listing stored as a few row groups arrives as fewer partitions than
+    cores, and each partition would parse its files alone.  Only a plain
+    scan should be passed here: counting its partitions is planning, not a
+    job.  Listings already wider than the cluster are left as they are.
+    """
+    cores = listing.sparkSession.sparkContext.defaultParallelism
+    if listing.rdd.getNumPartitions() < cores:
+        return listing.repartition(cores)
+    return listing
+
+
 def file_lines(files: DataFrame, keep_empty: bool = False) -> DataFrame:
     """One row per line: ``line_number`` counts from 1; a CR before LF is not data."""
     exploded = files.select(*[c for c in files.columns if c != "content"],
