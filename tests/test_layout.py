@@ -31,7 +31,8 @@ def test_clustered_files_do_not_overlap_and_prune(spark, tables_dir):
     dated_files = (clustered.filter(F.col("order_date").isNotNull()).select("_metadata.file_path").distinct())
     assert null_files.join(dated_files, "file_path").count() == 0
     original = spark.read.parquet(f"{tables_dir}/shop_orders.parquet").repartition(8)
-    scattered = layout.cluster_by(original, "order_id", f"{spark.conf.get('spark.checkpoint.dir')}/scattered", 2_000)
+    from tidepool.session import new_run_dir
+    scattered = layout.cluster_by(original, "order_id", new_run_dir(spark, "scattered"), 2_000)
     month = (dt.date(2024, 3, 1), dt.date(2024, 3, 31))
     assert layout.files_touched(clustered, "order_date", *month) < layout.files_touched(scattered, "order_date", *month)
 

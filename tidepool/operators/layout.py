@@ -13,20 +13,24 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def cluster_by(df: DataFrame, column: str, path: str, rows_per_file: int = 1_000_000) -> DataFrame:
+def cluster_by(df: DataFrame, column: str, path: str, rows_per_file: int = 1_000_000,
+               min_files: int | None = None) -> DataFrame:
     """Rewrite ``df`` at ``path`` range-partitioned and sorted by ``column``.
 
     Equal values always land in the same range, so no two files' ranges
     overlap.  Rows whose value is NULL are written to files of their own.
-    Returns the rewritten table.
+    The range count is the larger of ``min_files`` (default: the session's
+    shuffle partitions) and one range per ``rows_per_file`` rows.  Returns
+    the rewritten table.
     """
     c = F.col(column)
+    spark = df.sparkSession
+    floor = min_files or int(spark.conf.get("spark.sql.shuffle.partitions"))
     counts = df.agg(F.count(F.lit(1)).alias("n"), F.count_if(c.isNull()).alias("nulls")).first()
     present = counts["n"] - counts["nulls"]
-    spark = df.sparkSession
     wrote = False
     if present:
-        files = max(1, math.ceil(present / rows_per_file))
+        files = max(floor, math.ceil(present / rows_per_file))
         (df.filter(c.isNotNull()).repartitionByRange(files, c).sortWithinPartitions(c)
          .write.mode("overwrite").parquet(path))
         wrote = True

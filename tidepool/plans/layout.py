@@ -13,7 +13,7 @@ from tidepool.session import new_run_dir
 from tidepool.sources.tables import read_table, table_path
 
 
-def orders_clustered_by_date(spark: SparkSession, tables_dir: str, rows_per_file: int = 250_000) -> DataFrame:
+def orders_clustered_by_date(spark: SparkSession, tables_dir: str, rows_per_file: int = 1_000_000) -> DataFrame:
     """Rewrite the orders table clustered by order date; returns the rewritten rows."""
     path = os.path.join(new_run_dir(spark, "cluster_orders"), "shop_orders")
     return layout.cluster_by(read_table(spark, tables_dir, "shop_orders"), "order_date", path, rows_per_file)
