@@ -347,3 +347,41 @@ def roles_touched_by_customers(changed: DataFrame, old: dict, new: dict) -> Data
 
 
 ROLE_SUMMARY_AFFECTED = {"role_map": roles_touched_by_role_map, "shop_customers": roles_touched_by_customers}
+
+
+def clean_contacts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Standardized contact rows: tidy names, a full name, a normalised e-mail and a phone shape.
+
+    Names are trimmed and capitalised, the e-mail trimmed and lower-cased
+    (NULL when it lacks exactly one '@'), the city defaults to 'unknown', and
+    the phone is classified by its written format.
+    """
+    c = _customers(spark, tables_dir)
+    first = F.initcap(F.lower(F.trim("first_name")))
+    last = F.initcap(F.lower(F.trim("last_name")))
+    email = F.lower(F.trim("email"))
+    one_at = F.size(F.split(email, "@", -1)) == 2
+    phone = F.col("phone")
+    shape = (F.when(phone.isNull(), "missing").when(phone.startswith("+"), "international")
+             .when(phone.startswith("("), "area code").otherwise("other"))
+    return c.select("customer_id", first.alias("first_name"), last.alias("last_name"),
+                    F.concat_ws(" ", first, last).alias("full_name"),
+                    F.when(one_at, email).alias("email"),
+                    F.nvl(F.col("city"), F.lit("unknown")).alias("city"),
+                    F.length(F.regexp_replace(F.coalesce(phone, F.lit("")), "[^0-9]", "")).alias("phone_digits"),
+                    shape.alias("phone_shape"))
+
+
+CLEAN_CONTACTS_SQL = """
+SELECT customer_id,
+  upper(left(lower(trim(first_name)), 1)) || substr(lower(trim(first_name)), 2) AS first_name,
+  upper(left(lower(trim(last_name)), 1)) || substr(lower(trim(last_name)), 2) AS last_name,
+  concat_ws(' ', upper(left(lower(trim(first_name)), 1)) || substr(lower(trim(first_name)), 2),
+                 upper(left(lower(trim(last_name)), 1)) || substr(lower(trim(last_name)), 2)) AS full_name,
+  CASE WHEN len(string_split(lower(trim(email)), '@')) = 2 THEN lower(trim(email)) END AS email,
+  COALESCE(city, 'unknown') AS city,
+  CAST(length(regexp_replace(COALESCE(phone, ''), '[^0-9]', '', 'g')) AS INT) AS phone_digits,
+  CASE WHEN phone IS NULL THEN 'missing' WHEN phone LIKE '+%' THEN 'international'
+       WHEN phone LIKE '(%' THEN 'area code' ELSE 'other' END AS phone_shape
+FROM shop_customers
+"""

@@ -217,3 +217,50 @@ SELECT order_id, order_date, CAST(year(order_date) AS INT) AS year, CAST(month(o
   CAST(2025 - year(order_date) AS INT) AS years_to_as_of
 FROM ({_latest_sql()}) WHERE order_date IS NOT NULL
 """
+
+
+def order_status_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each distinct version of each order, numbered by time, with the status it replaced.
+
+    Exact copies collapse first.  The window is partitioned by order, so it
+    holds only that order's few versions, never a whole customer's orders.
+    """
+    from pyspark.sql import Window
+    versions = _orders(spark, tables_dir).select(*ORDER_COLUMNS).distinct()
+    w = Window.partitionBy("order_id").orderBy("updated_at")
+    return versions.select(
+        "order_id", F.row_number().over(w).cast("int").alias("version"), "updated_at",
+        F.lag("status").over(w).alias("previous_status"), F.col("status"))
+
+
+ORDER_STATUS_TRANSITIONS_SQL = """
+SELECT order_id, CAST(row_number() OVER (PARTITION BY order_id ORDER BY updated_at) AS INT) AS version,
+       updated_at, lag(status) OVER (PARTITION BY order_id ORDER BY updated_at) AS previous_status, status
+FROM (SELECT DISTINCT order_id, customer_id, order_date, status, updated_at FROM shop_orders)
+"""
+
+
+def daily_order_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every day from the first to the last order date with its distinct orders, zero when none.
+
+    The day range is generated with ``spark.range`` (split over tasks) from
+    the table's own date span, then left-joined to the per-day counts.
+    """
+    latest = _latest(_orders(spark, tables_dir)).filter(F.col("order_date").isNotNull())
+    span = latest.agg(F.min("order_date").alias("lo"), F.max("order_date").alias("hi")).first()
+    if span["lo"] is None:
+        return spark.createDataFrame([], "day date, orders bigint")
+    days = (span["hi"] - span["lo"]).days + 1
+    calendar = spark.range(days).select(F.date_add(F.lit(span["lo"]), F.col("id").cast("int")).alias("day"))
+    counts = latest.groupBy(F.col("order_date").alias("day")).agg(F.count(F.lit(1)).alias("orders"))
+    return (calendar.join(counts, "day", "left")
+            .select("day", F.coalesce("orders", F.lit(0)).cast("bigint").alias("orders")))
+
+
+DAILY_ORDER_CALENDAR_SQL = f"""
+WITH o AS ({_latest_sql()}),
+d AS (SELECT CAST(range AS DATE) AS day FROM range(
+        (SELECT MIN(order_date) FROM o WHERE order_date IS NOT NULL)::TIMESTAMP,
+        (SELECT MAX(order_date) FROM o WHERE order_date IS NOT NULL)::TIMESTAMP + INTERVAL 1 DAY, INTERVAL 1 DAY))
+SELECT d.day, CAST(COUNT(o.order_id) AS BIGINT) AS orders FROM d LEFT JOIN o ON o.order_date = d.day GROUP BY d.day
+"""

@@ -385,3 +385,27 @@ ORDERS_BY_PARAMETERS_SQL = """
 SELECT order_id, order_date, status, updated_at FROM shop_orders
 WHERE customer_id = 100001 AND order_date >= DATE '2024-06-01' AND status = 'completed'
 """
+
+
+def orders_by_country_and_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest orders per customer country and cleaned status; unknown customers as country NULL.
+
+    Orders are counted per (customer, status) before the customer join, so
+    the join sees one row per customer and status.
+    """
+    latest = latest_orders(read_table(spark, tables_dir, "shop_orders")
+                           .select("order_id", "customer_id", "status", "updated_at"))
+    per_customer = (latest.select("customer_id", F.lower(F.trim("status")).alias("status"))
+                    .groupBy("customer_id", "status").agg(F.count(F.lit(1)).alias("orders")))
+    customers = read_table(spark, tables_dir, "shop_customers").select("customer_id", "country_code")
+    return (per_customer.join(customers, "customer_id", "left")
+            .groupBy("country_code", "status").agg(F.sum("orders").cast("bigint").alias("orders")))
+
+
+ORDERS_BY_COUNTRY_STATUS_SQL = """
+WITH o AS (SELECT * FROM shop_orders
+           QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY updated_at DESC) = 1)
+SELECT c.country_code, lower(trim(o.status)) AS status, CAST(COUNT(*) AS BIGINT) AS orders
+FROM o LEFT JOIN shop_customers c ON c.customer_id = o.customer_id
+GROUP BY 1, 2
+"""
