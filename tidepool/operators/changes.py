@@ -117,7 +117,7 @@ def snapshot_diff(old: DataFrame, new: DataFrame, key: str, payload: Sequence[st
 
 
 def apply_net_changes(target: DataFrame, changes: DataFrame, key: str, payload: Sequence[str],
-                      max_broadcast_keys: int = 5_000_000) -> DataFrame:
+                      max_broadcast_keys: int = 1_000_000) -> DataFrame:
     """Three-way merge of a net change feed into a target state.
 
     Every key named by the feed leaves the target; the INSERT images (plain

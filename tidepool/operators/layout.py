@@ -12,6 +12,8 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidepool.operators.sequence import running_sums
+
 
 def cluster_by(df: DataFrame, column: str, path: str, rows_per_file: int = 1_000_000,
                min_files: int | None = None) -> DataFrame:
@@ -58,7 +60,8 @@ def clustering_information(table: DataFrame, column: str) -> DataFrame:
     A file's overlaps are the other files whose range meets its range; its
     depth is the number of files whose range contains its minimum.  Both
     come from running counts of range starts and ends over the distinct
-    boundary values, so no pair of files is ever formed.
+    boundary values (computed range by range in parallel), so no pair of
+    files is ever formed and no task holds every boundary.
     """
     ranges = file_ranges(table, column)
     totals = ranges.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("lo") == F.col("hi")).alias("c")).first()
@@ -69,11 +72,9 @@ def clustering_information(table: DataFrame, column: str) -> DataFrame:
                 "average_overlaps double, average_depth double")
     starts = ranges.groupBy(F.col("lo").alias("v")).agg(F.count(F.lit(1)).alias("s"))
     ends = ranges.groupBy(F.col("hi").alias("v")).agg(F.count(F.lit(1)).alias("e"))
-    # One row per distinct boundary value: bounded by the column's domain, not the row count.
     bounds = starts.join(ends, "v", "full_outer").na.fill(0, ["s", "e"])
-    running = Window.orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cum = bounds.select("v", F.sum("s").over(running).alias("starts_le"),
-                        (F.sum("e").over(running) - F.col("e")).alias("ends_lt"))
+    cum = running_sums(bounds, "v", ["s", "e"]).select(
+        "v", F.col("s_cum").alias("starts_le"), (F.col("e_cum") - F.col("e")).alias("ends_lt"))
     at_lo = cum.select(F.col("v").alias("lo"), F.col("starts_le").alias("starts_le_lo"),
                        F.col("ends_lt").alias("ends_lt_lo"))
     at_hi = cum.select(F.col("v").alias("hi"), F.col("starts_le").alias("starts_le_hi"))

@@ -52,3 +52,26 @@ class Sequence:
         numbered, n = number_rows(df, order_by, self.next_value, name)
         self.next_value += n
         return numbered
+
+
+def running_sums(df: DataFrame, order_col: str, value_cols: Seq[str], partitions: int | None = None) -> DataFrame:
+    """Add ``<col>_cum``: the sum of ``col`` over rows with ``order_col`` at or below this row's.
+
+    ``order_col`` must be unique.  Like ``number_rows``, ranges are summed
+    in parallel and shifted by the totals of the ranges before them, so no
+    task ever holds the whole table.
+    """
+    spark = df.sparkSession
+    storage_root(spark)
+    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = (df.repartitionByRange(parts, order_col).withColumn("_part", F.spark_partition_id())
+              .checkpoint(eager=True))
+    totals = ranged.groupBy("_part").agg(*[F.sum(c).alias(f"_t_{c}") for c in value_cols])
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("_part", *[F.coalesce(F.sum(f"_t_{c}").over(before), F.lit(0)).alias(f"_o_{c}")
+                                       for c in value_cols]).checkpoint(eager=True)
+    within = Window.partitionBy("_part").orderBy(order_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    summed = ranged.select("*", *[F.sum(c).over(within).alias(f"_w_{c}") for c in value_cols])
+    joined = summed.join(F.broadcast(offsets), "_part")
+    return joined.select(*df.columns, *[(F.col(f"_w_{c}") + F.col(f"_o_{c}")).alias(f"{c}_cum")
+                                        for c in value_cols])

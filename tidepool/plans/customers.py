@@ -195,7 +195,7 @@ def surrogate_keyed_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = new_run_dir(spark, "surrogates")
     customers = _customers(spark, tables_dir)
     mapping = SurrogateMap(os.path.join(run, "id_map")).extend(customers, "customer_id")
-    lookup = bounded_broadcast(mapping, 5_000_000)
+    lookup = bounded_broadcast(mapping, 1_000_000)
     masked_customers = (customers.join(lookup.withColumnRenamed("real_id", "customer_id"), "customer_id")
                         .select("masked_id", "first_name", "last_name"))
     masked_orders = (read_table(spark, tables_dir, "shop_orders").select("order_id", "customer_id")
