@@ -7,10 +7,21 @@ dates rather than turning into timestamps.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def wall_time(value: dt.datetime) -> Column:
+    """A ``timestamp_ntz`` literal for a naive wall time, whatever the session time zone.
+
+    ``F.lit(datetime)`` would build a session-zone timestamp, which shifts
+    when compared with wall-time columns under a zone other than UTC.
+    """
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
 def date_diff(unit: str, start: Column, end: Column) -> Column:
     """``DATEDIFF(unit, start, end)`` counting boundaries of ``unit``."""
     unit = unit.lower().rstrip("s")

@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 from pyspark.sql.types import StringType, StructField, StructType, _parse_datatype_string
 
+from tidepool.functions.dates import wall_time
 from tidepool.sources.stage import FILE_KEY, delimited_records, unquote
 
 LOADED, PARTIALLY_LOADED, LOAD_FAILED = "LOADED", "PARTIALLY_LOADED", "LOAD_FAILED"
@@ -331,7 +332,7 @@ def copy_into(target: LoadTarget, files: DataFrame, parse, run_dir: str, *, on_e
     status = (F.when(F.col("bad") == 0, F.lit(LOADED))
               .when(skipped | (F.col("good") == 0), F.lit(LOAD_FAILED))
               .otherwise(F.lit(PARTIALLY_LOADED)))
-    now = F.lit(dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
+    now = wall_time(dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
     ledger_rows = flagged.select(
         F.lit(target.name).alias("table_name"), *FILE_KEY, status.alias("status"),
         rows_loaded.cast("bigint").alias("row_count"), F.col("bad").alias("error_count"),

@@ -15,6 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidepool.functions.dates import wall_time
 from tidepool.operators.versions import latest_per_key
 
 
@@ -22,13 +23,13 @@ def _first_run_seeing(ts: Column, run_times: Sequence) -> Column:
     """Index of the first run time strictly after ``ts``; NULL when none."""
     expr = None
     for i, t in enumerate(run_times):
-        cond = ts < F.lit(t)
+        cond = ts < wall_time(t)
         expr = F.when(cond, F.lit(i)) if expr is None else expr.when(cond, F.lit(i))
     return expr
 
 
 def _run_time(index: Column, run_times: Sequence) -> Column:
-    return F.element_at(F.array(*[F.lit(t) for t in run_times]), index + 1)
+    return F.element_at(F.array(*[wall_time(t) for t in run_times]), index + 1)
 
 
 def scd2_from_states(history: DataFrame, key: str, check_cols: Sequence[str], run_times: Sequence,

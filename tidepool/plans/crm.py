@@ -14,6 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidepool.functions.dates import wall_time
 from tidepool.operators import changes as cdc
 from tidepool.operators.models import write_table
 from tidepool.operators.scd import scd2_from_states
@@ -144,7 +145,7 @@ def state_as_of(spark: SparkSession, tables_dir: str,
                 retention_cutoff: dt.datetime | None = None) -> DataFrame:
     """The table as it was at a commit time; arrival time plays no part."""
     cdc.check_not_stale(as_of, retention_cutoff, "as-of time")
-    rows = crm_history(spark, tables_dir).filter(F.col("_commit_ts") <= F.lit(as_of))
+    rows = crm_history(spark, tables_dir).filter(F.col("_commit_ts") <= wall_time(as_of))
     return state_of_history(rows, KEY, PAYLOAD, keep_version=True).withColumnRenamed("_version", "version")
 
 
@@ -163,9 +164,11 @@ def statement_version(history: DataFrame, statement_id: str) -> int:
 
 
 def statement_id_of_version(history: DataFrame, version: int) -> str:
-    row = history.filter(F.col("_version") == version).select("_statement_id").limit(1).first()
-    if row is None:
-        raise KeyError(f"no statement committed version {version}")
+    """The statement that committed ``version``, or the latest commit before it."""
+    committed = history.filter(F.col("_version") <= version)
+    row = committed.agg(F.max_by("_statement_id", "_version")).first()
+    if row is None or row[0] is None:
+        raise KeyError(f"no statement committed at or before version {version}")
     return row[0]
 
 
@@ -203,7 +206,7 @@ def restore_deleted(spark: SparkSession, tables_dir: str,
     """
     history = crm_history(spark, tables_dir)
     states = cdc.pick_states(history, KEY, PAYLOAD,
-                             {"_now": None, "_past": F.col("_commit_ts") <= F.lit(since)})
+                             {"_now": None, "_past": F.col("_commit_ts") <= wall_time(since)})
     now, past = F.col("_now"), F.col("_past")
     alive = cdc.is_present(now)
     restored = ~alive & cdc.is_present(past)

@@ -48,9 +48,9 @@ def upsert_new_orders(spark: SparkSession, tables_dir: str,
     """
     run = new_run_dir(spark, "orders_upsert")
     orders = _orders(spark, tables_dir)
-    target = write_table(_latest(orders.filter(F.col("_loaded_at") < F.lit(split))),
+    target = write_table(_latest(orders.filter(F.col("_loaded_at") < dates.wall_time(split))),
                          os.path.join(run, "target/v=1"))
-    source = _latest(orders.filter(F.col("_loaded_at") >= F.lit(split)))
+    source = _latest(orders.filter(F.col("_loaded_at") >= dates.wall_time(split)))
     merged = dml.merge_upsert(target, source, ["order_id"],
                               update_when=F.col("s.updated_at") > F.col("t.updated_at"))
     return write_table(merged, os.path.join(run, "target/v=2"))
@@ -84,12 +84,12 @@ def incremental_orders_model(spark: SparkSession, tables_dir: str,
     """
     run = new_run_dir(spark, "orders_incremental")
     orders = _orders(spark, tables_dir)
-    target = write_table(_latest(orders.filter(F.col("_loaded_at") < F.lit(first_run_loaded_before))),
+    target = write_table(_latest(orders.filter(F.col("_loaded_at") < dates.wall_time(first_run_loaded_before))),
                          os.path.join(run, "v=1"))
     mark = target.agg(F.max("updated_at")).first()[0]
     if lookback is not None and mark is not None:
         mark = mark - lookback
-    fresh = orders if mark is None else orders.filter(F.col("updated_at") > F.lit(mark))
+    fresh = orders if mark is None else orders.filter(F.col("updated_at") > dates.wall_time(mark))
     delta = write_table(_latest(fresh), os.path.join(run, "delta"))
     changed_keys = bounded_broadcast(delta.select("order_id"), 1_000_000)
     kept = target.join(changed_keys, "order_id", "left_anti")

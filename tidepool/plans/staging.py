@@ -15,6 +15,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidepool.functions.dates import wall_time
 from tidepool.operators import dml
 from tidepool.operators.loading import (ColumnSpec, LoadAborted, LoadTarget, convert, copy_into,
                                         field_values, parse_delimited, record_schema, typed_record)
@@ -172,7 +173,7 @@ def load_history(spark: SparkSession, tables_dir: str,
     target = staff_target(spark, os.path.join(run, "staff"))
     copy_into(target, csv_files(spark, tables_dir), parse_staff_csv, os.path.join(run, "load1"),
               on_error="continue")
-    history = target.ledger().filter(F.col("last_load_time") >= F.lit(start_time))
+    history = target.ledger().filter(F.col("last_load_time") >= wall_time(start_time))
     return history.select(*FILE_KEY, "status", "row_count", "error_count", "first_error_line",
                           "pipe_name", "last_load_time")
 
@@ -251,7 +252,7 @@ def external_staff_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 def listing_as_of(stage: DataFrame, before: dt.datetime | None = None,
                   formats: list[str] | None = None) -> DataFrame:
     """Per file name, the latest version delivered before ``before`` (all when None)."""
-    rows = stage if before is None else stage.filter(F.col("last_modified") < F.lit(before))
+    rows = stage if before is None else stage.filter(F.col("last_modified") < wall_time(before))
     return stg.current_files(rows, formats).select("file_name", "file_modified")
 
 
@@ -277,7 +278,7 @@ def refresh_external_registry(spark: SparkSession, tables_dir: str,
     run = new_run_dir(spark, "external_registry")
     stage = stage_listing(spark, tables_dir)
     registered = write_table(listing_as_of(stage, registered_before), os.path.join(run, "registry/v=1"))
-    current = listing_as_of(stage).filter(F.col("file_modified") >= F.lit(removed_before))
+    current = listing_as_of(stage).filter(F.col("file_modified") >= wall_time(removed_before))
     changes = write_table(refresh_registry(registered, current), os.path.join(run, "changes"))
     write_table(current, os.path.join(run, "registry/v=2"))
     return changes
