@@ -92,14 +92,27 @@ class DynamicTable:
         self.last_refresh = {"mode": "FULL", "rows_inserted": count, "rows_deleted": 0}
         return self.table
 
-    def refresh(self, inputs: dict[str, DataFrame], max_broadcast_keys: int = 1_000_000) -> DataFrame:
+    def refresh(self, inputs: dict[str, DataFrame], changed: dict[str, DataFrame] | None = None,
+                max_broadcast_keys: int = 1_000_000) -> DataFrame:
+        """Recompute only the groups touched by changed input rows.
+
+        ``changed[name]`` gives the rows inserted or deleted in an input,
+        e.g. from its change feed; when ``changed`` is given, inputs it does
+        not name are unchanged.  Without it every input is compared with its
+        previous version, which reads both versions in full.
+        """
         touched = None
         for name, new in inputs.items():
-            old = self.inputs[name]
-            changed = old.exceptAll(new).unionByName(new.exceptAll(old))
-            if changed.isEmpty():
+            if changed is not None:
+                if name not in changed:
+                    continue
+                delta = changed[name]
+            else:
+                old = self.inputs[name]
+                delta = old.exceptAll(new).unionByName(new.exceptAll(old))
+            if delta.isEmpty():
                 continue
-            keys = self.affected[name](changed, self.inputs, inputs).select(self.key)
+            keys = self.affected[name](delta, self.inputs, inputs).select(self.key)
             touched = keys if touched is None else touched.unionByName(keys)
         if touched is None:
             self.last_refresh = {"mode": "NO_DATA", "rows_inserted": 0, "rows_deleted": 0}
