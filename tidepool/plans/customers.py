@@ -190,20 +190,30 @@ class SurrogateMap:
         return self.table
 
 
+def mask_ids(rows: DataFrame, mapping: DataFrame, id_col: str, max_broadcast_rows: int = 1_000_000) -> DataFrame:
+    """Replace ``id_col`` by its surrogate ``masked_id``; NULL or unknown ids become NULL.
+
+    The mapping is broadcast when provably small; otherwise adaptive
+    execution splits a skewed id's partition of the shuffle join.
+    """
+    lookup = bounded_broadcast(mapping.withColumnRenamed("real_id", id_col), max_broadcast_rows)
+    return rows.join(lookup, id_col, "left").drop(id_col)
+
+
 def surrogate_keyed_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Customers and their order counts joined on meaningless, stable surrogates."""
+    """Customers and their order counts joined on meaningless, stable surrogates.
+
+    Orders are counted per customer before their ids are masked, so the
+    masking join sees one row per customer however skewed the orders are.
+    """
     run = new_run_dir(spark, "surrogates")
     customers = _customers(spark, tables_dir)
     mapping = SurrogateMap(os.path.join(run, "id_map")).extend(customers, "customer_id")
-    lookup = bounded_broadcast(mapping, 1_000_000)
-    masked_customers = (customers.join(lookup.withColumnRenamed("real_id", "customer_id"), "customer_id")
-                        .select("masked_id", "first_name", "last_name"))
-    masked_orders = (read_table(spark, tables_dir, "shop_orders").select("order_id", "customer_id")
-                     .join(lookup.withColumnRenamed("real_id", "customer_id"), "customer_id", "left")
-                     .select("order_id", "masked_id"))
-    counts = (masked_orders.filter(F.col("masked_id").isNotNull()).groupBy("masked_id")
-              .agg(F.count_distinct("order_id").alias("n")))
-    return (masked_customers.join(counts, "masked_id", "left")
+    masked_customers = mask_ids(customers.select("customer_id", "first_name", "last_name"), mapping, "customer_id")
+    counts = (read_table(spark, tables_dir, "shop_orders").filter(F.col("customer_id").isNotNull())
+              .groupBy("customer_id").agg(F.count_distinct("order_id").alias("n")))
+    masked_counts = mask_ids(counts, mapping, "customer_id").filter(F.col("masked_id").isNotNull())
+    return (masked_customers.join(masked_counts, "masked_id", "left")
             .select("masked_id", "first_name", "last_name",
                     F.coalesce("n", F.lit(0)).cast("bigint").alias("number_of_orders")))
 
