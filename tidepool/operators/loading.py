@@ -285,11 +285,14 @@ def _skip_threshold(on_error: str) -> int | None:
 
 def copy_into(target: LoadTarget, files: DataFrame, parse, run_dir: str, *, on_error: str = "abort",
               force: bool = False, pipe_name: str | None = None,
-              lineage: Sequence[str] = ("file_name", "file_modified", "line_number")) -> LoadResult:
+              lineage: Sequence[str] = ("file_name", "file_modified", "line_number"),
+              identity: Sequence[str] = tuple(FILE_KEY)) -> LoadResult:
     """Load staged ``files`` into ``target`` once each, under ``on_error``.
 
     ``parse(files)`` returns records with the target's columns plus an
-    ``errors`` array.  The returned report lists every candidate file,
+    ``errors`` array.  ``identity`` names the columns that make a file the
+    same file: name and modification time for manual loads, the name alone
+    for a standing pipe.  The returned report lists every candidate file,
     including those skipped because the ledger already holds them
     (``rows_loaded`` 0, status ``SKIPPED``).
     """
@@ -299,8 +302,11 @@ def copy_into(target: LoadTarget, files: DataFrame, parse, run_dir: str, *, on_e
     if force:
         chosen = candidates
     else:
-        seen = target.ledger().filter(F.col("table_name") == target.name).select(*FILE_KEY).distinct()
-        chosen = candidates.join(seen, FILE_KEY, "left_anti")
+        # Manual loads and each standing pipe keep their own load history.
+        ledger = target.ledger().filter((F.col("table_name") == target.name)
+                                        & F.col("pipe_name").eqNullSafe(F.lit(pipe_name).cast("string")))
+        seen = ledger.select(*identity).distinct()
+        chosen = candidates.join(seen, list(identity), "left_anti")
     chosen = chosen.select(*candidates.columns)
     parsed = parse(chosen)
     parsed.write.mode("overwrite").parquet(os.path.join(run_dir, "parsed"))

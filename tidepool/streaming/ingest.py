@@ -57,7 +57,7 @@ class StagedFileIngest:
 
     def _load_batch(self, batch: DataFrame, batch_id: int) -> None:
         copy_into(self.target, self._files(batch), self.parse, os.path.join(self.work_dir, f"batch={batch_id}"),
-                  on_error=self.on_error, pipe_name=self.pipe_name, lineage=self.lineage)
+                  on_error=self.on_error, pipe_name=self.pipe_name, lineage=self.lineage, identity=("file_name",))
 
     def start(self, interval: str | None = None, available_now: bool = False) -> StreamingQuery:
         writer = (self._arrivals().writeStream.foreachBatch(self._load_batch)
