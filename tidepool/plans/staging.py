@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tidepool.functions.dates import wall_time
 from tidepool.operators import dml
 from tidepool.operators.loading import (ColumnSpec, LoadAborted, LoadTarget, convert, copy_into,
-                                        field_values, parse_delimited, record_schema, typed_record)
+                                        field_values, parse_delimited, record_schema)
 from tidepool.operators.models import write_table
 from tidepool.session import new_run_dir
 from tidepool.sources import stage as stg
