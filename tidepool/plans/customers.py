@@ -339,8 +339,13 @@ FROM b
 # Dynamic table: visible customers per sales role
 
 def visible_customers_per_role(inputs: dict[str, DataFrame]) -> DataFrame:
-    """Definition: role map joined to customers; distinct countries and customers per role."""
-    return (inputs["role_map"].join(inputs["shop_customers"].select("customer_id", "country_code"), "country_code")
+    """Definition: role map joined to customers; distinct countries and customers per role.
+
+    The role map is broadcast once it is proven small, so a country holding
+    most customers never becomes one shuffle partition.
+    """
+    roles = bounded_broadcast(inputs["role_map"].select("role_name", "country_code"), 100_000)
+    return (inputs["shop_customers"].select("customer_id", "country_code").join(roles, "country_code")
             .groupBy("role_name")
             .agg(F.count_distinct("country_code").alias("countries"),
                  F.count_distinct("customer_id").alias("customers")))
