@@ -87,3 +87,22 @@ def test_summary_counts_distinct_and_reports_modes(spark, tmp_path):
     assert got == {"DE": (2, 2), "FR": (1, 1)}
     modes = [r.mode for r in summary.refreshes().orderBy("batch_id").collect()]
     assert modes[0] == "FULL" and set(modes[1:]) <= {"INCREMENTAL", "NO_DATA"} and "NO_DATA" in modes
+
+
+def test_stage_folder_listing_and_load(spark, tmp_path):
+    from tidepool.operators.loading import copy_into
+    from tidepool.sources.stage import file_versions
+    stage = str(tmp_path / "stage")
+    put(stage, "2024/01/p.csv", "ID,NAME\n1,Zoë\n", dt.datetime(2024, 1, 5, 12, 30))
+    put(stage, "2024/02/q.csv", "ID,NAME\n2,Kraków\n", dt.datetime(2024, 2, 5))
+    listing = read_stage_folder(spark, stage, "csv")
+    got = sorted((r.file_name, r.last_modified, r.content) for r in listing.collect())
+    assert got == [("2024/01/p.csv", dt.datetime(2024, 1, 5, 12, 30), "ID,NAME\n1,Zoë\n"),
+                   ("2024/02/q.csv", dt.datetime(2024, 2, 5), "ID,NAME\n2,Kraków\n")]
+    target = LoadTarget(spark, str(tmp_path / "t"), record_schema(COLUMNS, LINEAGE))
+
+    def parse(files):
+        return parse_delimited(files, COLUMNS)
+
+    result = copy_into(target, file_versions(listing), parse, str(tmp_path / "w"), on_error="continue")
+    assert sorted(r.name for r in result.loaded.collect()) == ["Kraków", "Zoë"]
