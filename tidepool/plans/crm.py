@@ -425,3 +425,18 @@ SELECT email, CAST(COUNT(*) AS BIGINT) AS occurrences FROM (
   SELECT email FROM shop_customers UNION ALL SELECT email FROM staff
   UNION ALL SELECT email FROM ({_state_sql()})) WHERE email IS NOT NULL GROUP BY email
 """
+
+
+def distinct_contact_emails(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """UNION (distinct) of e-mails from shop customers, staff and current CRM customers."""
+    shop = read_table(spark, tables_dir, "shop_customers").select("email")
+    staff = read_table(spark, tables_dir, "staff").select("email")
+    current = crm_state(crm_history(spark, tables_dir)).select("email")
+    return shop.union(staff).union(current).filter(F.col("email").isNotNull()).distinct()
+
+
+DISTINCT_CONTACT_EMAILS_SQL = f"""
+SELECT email FROM shop_customers WHERE email IS NOT NULL
+UNION SELECT email FROM staff WHERE email IS NOT NULL
+UNION SELECT email FROM ({_state_sql()}) WHERE email IS NOT NULL
+"""

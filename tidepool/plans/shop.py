@@ -409,3 +409,64 @@ SELECT c.country_code, lower(trim(o.status)) AS status, CAST(COUNT(*) AS BIGINT)
 FROM o LEFT JOIN shop_customers c ON c.customer_id = o.customer_id
 GROUP BY 1, 2
 """
+
+
+def large_successful_payments(spark: SparkSession, tables_dir: str, min_cents: int = 10_000) -> DataFrame:
+    """Projection and filter: successful payments of at least ``min_cents``, in currency units."""
+    p = read_table(spark, tables_dir, "payments")
+    return (p.filter((F.col("status") == "success") & (F.col("amount") >= min_cents))
+            .select("id", F.col("orderid").alias("order_id"), "paymentmethod",
+                    cents_to_units(F.col("amount")).alias("amount"), "created"))
+
+
+LARGE_SUCCESSFUL_PAYMENTS_SQL = """
+SELECT id, orderid AS order_id, paymentmethod, CAST(CAST(amount AS DECIMAL(38,0)) * 0.01 AS DECIMAL(38,2)) AS amount,
+       created FROM payments WHERE status = 'success' AND amount >= 10000
+"""
+
+
+def payment_amount_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Arithmetic on payment amounts: units, whole and rounded units, cents part, distance and square."""
+    p = read_table(spark, tables_dir, "payments").filter(F.col("amount").isNotNull())
+    units = cents_to_units(F.col("amount"))
+    return p.select("id", units.alias("amount"),
+                    F.floor(units).cast("bigint").alias("floor_units"),
+                    F.ceil(units).cast("bigint").alias("ceil_units"),
+                    F.round(units, 0).cast("bigint").alias("rounded_units"),
+                    (F.col("amount") % 100).cast("int").alias("cents_part"),
+                    F.abs(F.col("amount") - 5000).alias("distance_from_50"),
+                    F.pow(F.col("amount") / 100.0, 2).alias("units_squared"))
+
+
+PAYMENT_AMOUNT_BREAKDOWN_SQL = """
+SELECT id, CAST(CAST(amount AS DECIMAL(38,0)) * 0.01 AS DECIMAL(38,2)) AS amount,
+  CAST(floor(CAST(amount AS DECIMAL(38,0)) * 0.01) AS BIGINT) AS floor_units,
+  CAST(ceil(CAST(amount AS DECIMAL(38,0)) * 0.01) AS BIGINT) AS ceil_units,
+  CAST(round(CAST(amount AS DECIMAL(38,0)) * 0.01, 0) AS BIGINT) AS rounded_units,
+  CAST(amount % 100 AS INT) AS cents_part, abs(amount - 5000) AS distance_from_50,
+  power(amount / 100.0, 2) AS units_squared
+FROM payments WHERE amount IS NOT NULL
+"""
+
+
+def synthetic_payments(spark: SparkSession, tables_dir: str, seed: int = 42, scale: float = 1.0) -> DataFrame:
+    """Synthetic load-test payments shaped like the real ones.
+
+    As many rows as the payments table (times ``scale``), ids from
+    ``spark.range`` split over tasks, and amounts, methods and dates drawn
+    uniformly within the observed ranges from a seeded hash of the row id.
+    """
+    from tidepool.functions.synthetic import uniform_int
+    p = read_table(spark, tables_dir, "payments")
+    stats = p.agg(F.count(F.lit(1)).alias("n"), F.min("amount").alias("lo"), F.max("amount").alias("hi"),
+                  F.min("created").alias("first"), F.max("created").alias("last")).first()
+    n = int(stats["n"] * scale)
+    if n == 0:
+        return spark.createDataFrame([], "id bigint, paymentmethod string, amount bigint, created date")
+    row = F.col("id")
+    days = (stats["last"] - stats["first"]).days
+    methods = F.array(*[F.lit(m) for m in PAYMENT_METHODS])
+    return spark.range(n).select(
+        "id", F.element_at(methods, uniform_int(1, len(PAYMENT_METHODS), row, seed, "method").cast("int")).alias("paymentmethod"),
+        uniform_int(stats["lo"] or 0, stats["hi"] or 0, row, seed, "amount").alias("amount"),
+        F.date_add(F.lit(stats["first"]), uniform_int(0, days, row, seed, "created").cast("int")).alias("created"))

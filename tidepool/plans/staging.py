@@ -371,3 +371,19 @@ def insert_new_hires(spark: SparkSession, tables_dir: str) -> DataFrame:
     inserted = dml.insert_rows(staff, first.unionByName(unkeyed),
                                defaults={"comm": F.lit(0).cast("decimal(7,2)")}, not_null=("empno", "ename"))
     return write_table(inserted, new_run_dir(spark, "staff_insert"))
+
+
+def ragged_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records of every CSV file version whose field count is not the staff layout's."""
+    records = stg.delimited_records(csv_files(spark, tables_dir))
+    return (records.filter(F.col("n_fields") != len(STAFF_COLUMNS))
+            .select(*FILE_KEY, "line_number", F.col("n_fields").cast("int").alias("n_fields"),
+                    F.lit(len(STAFF_COLUMNS)).alias("expected_fields")))
+
+
+def trimmed_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every CSV record in place, fields trimmed and the tokens '', NULL and \\N read as NULL."""
+    records = stg.delimited_records(csv_files(spark, tables_dir))
+    values = field_values(F.col("raw_fields"), len(STAFF_COLUMNS))
+    return records.select(*FILE_KEY, "line_number",
+                          *[v.alias(c) for v, c in zip(values, STAFF_FIELDS, strict=True)])
