@@ -188,3 +188,13 @@ def test_quoted_fields_and_column_counts(spark):
     assert [e.error_kind for e in parsed[4].errors] == ["length"]
     assert [e.error_kind for e in parsed[5].errors] == ["column_count"]
     assert parsed[6].name is None and parsed[6].errors == []
+
+
+def test_sequence_resumes_from_stored_next_value(spark, tmp_path):
+    path = str(tmp_path / "seq")
+    first = sequence.Sequence(start=1, path=path, spark=spark)
+    a = first.assign(spark.range(5).toDF("k"), ["k"], "sk")
+    later = sequence.Sequence(start=1, path=path, spark=spark)
+    b = later.assign(spark.range(3).toDF("k"), ["k"], "sk")
+    assert sorted(r.sk for r in a.collect()) == [1, 2, 3, 4, 5]
+    assert sorted(r.sk for r in b.collect()) == [6, 7, 8] and later.next_value == 9

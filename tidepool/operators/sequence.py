@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence as Seq
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -43,14 +44,32 @@ def number_rows(df: DataFrame, order_by: Seq[Column | str], start: int = 1, name
 
 
 class Sequence:
-    """``START s INCREMENT 1``: hands out consecutive values across batches."""
+    """``START s INCREMENT 1``: hands out consecutive values across batches.
 
-    def __init__(self, start: int = 1):
+    With a ``path`` the next value is stored after every batch (one small
+    table version per batch) and picked up again by a later run.
+    """
+
+    def __init__(self, start: int = 1, path: str | None = None, spark=None):
         self.next_value = start
+        self.path = path
+        self.batches = 0
+        if path is not None and spark is not None:
+            try:
+                stored = spark.read.parquet(path).orderBy(F.col("batch").desc()).limit(1).collect()
+            except AnalysisException:
+                stored = []
+            if stored:
+                self.next_value = int(stored[0]["next_value"])
+                self.batches = int(stored[0]["batch"])
 
     def assign(self, df: DataFrame, order_by: Seq[Column | str], name: str = "seq") -> DataFrame:
         numbered, n = number_rows(df, order_by, self.next_value, name)
         self.next_value += n
+        self.batches += 1
+        if self.path is not None:
+            df.sparkSession.createDataFrame([(self.batches, self.next_value)], "batch int, next_value bigint") \
+                .write.mode("append").parquet(self.path)
         return numbered
 
 

@@ -315,7 +315,7 @@ def customer_keys_in_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dense keys in (signup_date, customer_id) order; batch 2 continues batch 1."""
     import datetime as dt
     c = _customers(spark, tables_dir).select("customer_id", "signup_date")
-    seq = Sequence(start=1)
+    seq = Sequence(start=1, path=os.path.join(new_run_dir(spark, "customer_keys"), "sequence"), spark=spark)
     split = F.lit(dt.date(2024, 1, 1))
     order = [F.col("signup_date").asc_nulls_last(), F.col("customer_id")]
     first = seq.assign(c.filter(F.col("signup_date") < split), order, "customer_sk")
