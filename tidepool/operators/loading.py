@@ -142,9 +142,10 @@ class LoadTarget:
     """A table fed by loads, with its load ledger.
 
     Rows live under ``data/load_id=<id>``; the ledger holds one row per file
-    and load; the commit log records appends, deletes and truncates.  Every
-    change is a new file; nothing already written is rewritten, so readers
-    of an older state are never disturbed.
+    and load and is the commit point: a load's rows become visible once its
+    ledger rows are written.  Deletes and truncates are recorded in a small
+    maintenance log.  Every change is a new file; nothing already written is
+    rewritten, so readers of an older state are never disturbed.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, name: str = "target"):
@@ -152,39 +153,44 @@ class LoadTarget:
         self.path = path
         self.schema = schema
         self.name = name
-        self._log_rows: list[tuple[int, str, str | None]] | None = None
+        self._events: list[tuple[int, str, str | None]] | None = None
 
-    # -- commit log -------------------------------------------------------
-    def _log(self) -> list[tuple[int, str, str | None]]:
-        """The commit log: one small row per append, delete or truncate.
+    # -- history of commits -----------------------------------------------
+    def _read(self, folder: str, schema) -> DataFrame | None:
+        try:
+            return self.spark.read.schema(schema).parquet(os.path.join(self.path, folder))
+        except AnalysisException:
+            return None
+
+    def _history(self) -> list[tuple[int, str, str | None]]:
+        """(seq, action, load_id) of every append, delete and truncate, in order.
 
         Read once per target object and then kept in step by this object's
         own commits (a table has one writer).
         """
-        if self._log_rows is None:
-            try:
-                rows = self.spark.read.schema(LOG_SCHEMA).parquet(os.path.join(self.path, "_log")).collect()
-            except AnalysisException:
-                rows = []
-            self._log_rows = sorted((r["seq"], r["action"], r["load_id"]) for r in rows)
-        return self._log_rows
-
-    def _append_log(self, action: str, load_id: str | None) -> int:
-        log = self._log()
-        seq = (log[-1][0] if log else 0) + 1
-        df = self.spark.createDataFrame([(seq, action, load_id, dt.datetime.now(dt.timezone.utc)
-                                          .replace(tzinfo=None))], LOG_SCHEMA)
-        df.coalesce(1).write.mode("append").parquet(os.path.join(self.path, "_log"))
-        self._log_rows = [*log, (seq, action, load_id)]
-        return seq
+        if self._events is None:
+            events = []
+            ledger = self._read("_ledger", LEDGER_SCHEMA)
+            if ledger is not None:
+                events += [(r["seq"], "append", r["load_id"])
+                           for r in ledger.select("seq", "load_id").distinct().collect()]
+            log = self._read("_log", LOG_SCHEMA)
+            if log is not None:
+                events += [(r["seq"], r["action"], None) for r in log.collect()]
+            self._events = sorted(events)
+        return self._events
+
+    def _next_seq(self) -> int:
+        history = self._history()
+        return (history[-1][0] if history else 0) + 1
 
     def _reset_seq(self, actions: Sequence[str]) -> int:
-        resets = [s for s, a, _ in self._log() if a in actions]
+        resets = [seq for seq, action, _ in self._history() if action in actions]
         return max(resets) if resets else 0
 
     def live_load_ids(self) -> list[str]:
         since = self._reset_seq(("delete_all", "truncate"))
-        return [lid for s, a, lid in self._log() if a == "append" and s > since]
+        return [lid for seq, action, lid in self._history() if action == "append" and seq > since]
 
     # -- reading ----------------------------------------------------------
     def rows(self) -> DataFrame:
@@ -198,40 +204,43 @@ class LoadTarget:
     def load_rows(self, load_id: str) -> DataFrame:
         """Rows written by one load (none when every file was skipped)."""
         stored = StructType([*self.schema.fields, StructField("load_id", StringType())])
-        try:
-            data = self.spark.read.schema(stored).parquet(os.path.join(self.path, "data"))
-        except AnalysisException:
+        data = self._read("data", stored)
+        if data is None:
             return self.spark.createDataFrame([], self.schema)
         return data.filter(F.col("load_id") == load_id).drop("load_id")
 
     def ledger(self) -> DataFrame:
         """Load history: truncates clear manual entries, keep those of standing ingests."""
-        path = os.path.join(self.path, "_ledger")
-        log = self._log()
-        if not any(a == "append" for _, a, _ in log):
+        ledger = self._read("_ledger", LEDGER_SCHEMA)
+        if ledger is None:
             return self.spark.createDataFrame([], LEDGER_SCHEMA)
         cleared = self._reset_seq(("truncate",))
-        ledger = self.spark.read.schema(LEDGER_SCHEMA).parquet(path)
         return ledger.filter(F.col("pipe_name").isNotNull() | (F.col("seq") > cleared))
 
     # -- changes ----------------------------------------------------------
     def append(self, rows: DataFrame, ledger_rows: DataFrame, load_id: str) -> None:
-        """Write data, then ledger, then the log entry that makes both live."""
+        """Write the data, then the ledger rows that make it live."""
         rows.select(*[f.name for f in self.schema.fields]).withColumn("load_id", F.lit(load_id)) \
             .write.mode("append").partitionBy("load_id").parquet(os.path.join(self.path, "data"))
-        log = self._log()
-        seq = (log[-1][0] if log else 0) + 1
+        seq = self._next_seq()
         ledger_rows.withColumn("seq", F.lit(seq).cast("bigint")).select(*LEDGER_SCHEMA.fieldNames()) \
             .write.mode("append").parquet(os.path.join(self.path, "_ledger"))
-        self._append_log("append", load_id)
+        self._events = [*self._history(), (seq, "append", load_id)]
+
+    def _maintain(self, action: str) -> None:
+        seq = self._next_seq()
+        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        self.spark.createDataFrame([(seq, action, None, now)], LOG_SCHEMA).coalesce(1) \
+            .write.mode("append").parquet(os.path.join(self.path, "_log"))
+        self._events = [*self._history(), (seq, action, None)]
 
     def delete_all(self) -> None:
         """``DELETE FROM t``: rows go, load history stays."""
-        self._append_log("delete_all", None)
+        self._maintain("delete_all")
 
     def truncate(self) -> None:
         """``TRUNCATE t``: rows go, and so do ledger rows of manual loads."""
-        self._append_log("truncate", None)
+        self._maintain("truncate")
 
 
 LOG_SCHEMA = "seq bigint, action string, load_id string, at timestamp_ntz"
@@ -310,10 +319,10 @@ def copy_into(target: LoadTarget, files: DataFrame, parse, run_dir: str, *, on_e
     chosen = chosen.select(*candidates.columns)
     parsed = parse(chosen)
     parsed.write.mode("overwrite").parquet(os.path.join(run_dir, "parsed"))
-    parsed = spark.read.parquet(os.path.join(run_dir, "parsed"))
+    parsed = spark.read.schema(parsed.schema).parquet(os.path.join(run_dir, "parsed"))
     report = file_report(parsed, chosen, lineage[-1])
     report.write.mode("overwrite").parquet(os.path.join(run_dir, "report"))
-    report = spark.read.parquet(os.path.join(run_dir, "report"))
+    report = spark.read.schema(report.schema).parquet(os.path.join(run_dir, "report"))
 
     if on_error == "abort":
         first_bad = (report.filter(F.col("bad") > 0).orderBy(*FILE_KEY).limit(1).collect())
