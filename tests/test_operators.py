@@ -198,3 +198,16 @@ def test_sequence_resumes_from_stored_next_value(spark, tmp_path):
     b = later.assign(spark.range(3).toDF("k"), ["k"], "sk")
     assert sorted(r.sk for r in a.collect()) == [1, 2, 3, 4, 5]
     assert sorted(r.sk for r in b.collect()) == [6, 7, 8] and later.next_value == 9
+
+
+def test_xml_child_reads_agree_with_xpath(spark):
+    # Made-up record elements for the test: entities, a character reference, CDATA, a self-closing tag.
+    rows = ["<ROW><ENAME>A &amp; B &lt;x&gt;</ENAME><JOB>&#67;LERK</JOB><MGR/><SAL><![CDATA[5<6]]></SAL></ROW>",
+            "<ROW><EMPNOX>1</EMPNOX><empno>2</empno><ENAME> pad </ENAME></ROW>", "<ROW/>"]
+    df = spark.createDataFrame([(r,) for r in rows], "element string")
+    tags = ["ENAME", "JOB", "MGR", "SAL", "EMPNO", "empno"]
+    fast = df.select(*[stage.xml_child_text(F.col("element"), "ROW", t) for t in tags]).collect()
+    exact = df.select(*[stage.xml_child_text_by_path(F.col("element"), "ROW", t) for t in tags]).collect()
+    assert [tuple(r) for r in fast] == [tuple(r) for r in exact]
+    assert tuple(fast[0]) == ("A & B <x>", "CLERK", "", "5<6", None, None)
+    assert tuple(fast[1]) == (" pad ", None, None, None, None, "2")

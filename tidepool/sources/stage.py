@@ -143,13 +143,36 @@ def xml_elements(files: DataFrame, row_tag: str) -> DataFrame:
         (F.col("_pos") + 1).cast("int").alias("row_number"), "element")
 
 
-def xml_child_text(element: Column, row_tag: str, child: str) -> Column:
-    """Text of a child element (tags are case-sensitive); NULL when it is missing."""
+def xml_child_text_by_path(element: Column, row_tag: str, child: str) -> Column:
+    """Text of a child element through XPath; NULL when it is missing.  Exact but slow."""
     texts = F.xpath(element, F.lit(f"{row_tag}/{child}/text()"))
     present = F.xpath_boolean(element, F.lit(f"boolean({row_tag}/{child})"))
     return F.when(present, F.coalesce(F.array_join(texts, ""), F.lit("")))
 
 
+# The five predefined XML entities; '&amp;' is decoded last so '&amp;lt;' stays '&lt;'.
+XML_ENTITIES = (("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&apos;", "'"), ("&amp;", "&"))
+
+
+def xml_child_text(element: Column, row_tag: str, child: str) -> Column:
+    """Text of a child element of a flat record element; NULL when it is missing.
+
+    Tags match case-sensitively.  Plain text with the predefined entities is
+    read with a regular expression; a value holding a character reference,
+    a CDATA section or markup falls back to an exact XPath read.
+    """
+    tag = re.escape(child)
+    present = element.rlike(f"<{tag}(?:\\s[^>]*)?/?>")
+    raw = F.regexp_extract(element, f"(?s)<{tag}(?:\\s[^>]*)?>(.*?)</{tag}>", 1)
+    decoded = raw
+    for entity, char in XML_ENTITIES:
+        decoded = F.replace(decoded, F.lit(entity), F.lit(char))
+    plain = ~raw.contains("&#") & ~raw.contains("<")
+    return (F.when(~present, F.lit(None).cast("string"))
+            .when(plain, decoded)
+            .otherwise(xml_child_text_by_path(element, row_tag, child)))
+
+
 # ---------------------------------------------------------------------------
 # JSON documents
 
