@@ -29,6 +29,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql.types import StringType, StructField, StructType, _parse_datatype_string
 
 from tidepool.functions.dates import wall_time
+from tidepool.operators.evaluation import evaluate_once
 from tidepool.sources.stage import FILE_KEY, delimited_records, unquote
 
 LOADED, PARTIALLY_LOADED, LOAD_FAILED = "LOADED", "PARTIALLY_LOADED", "LOAD_FAILED"
@@ -119,11 +120,13 @@ def parse_delimited(files: DataFrame, columns: Sequence[ColumnSpec], *, skip_hea
     """
     records = delimited_records(files, skip_header, delimiter)
     values = field_values(F.col("raw_fields"), len(columns), null_tokens, trim)
-    texts = records.select(*FILE_KEY, "line_number", "n_fields",
-                           *[v.alias(f"_t{i}") for i, v in enumerate(values)])
+    keep = [*FILE_KEY, "line_number", "n_fields"]
+    texts = evaluate_once(records, keep, {f"_t{i}": v for i, v in enumerate(values)})
     typed, errors = typed_record([F.col(f"_t{i}") for i in range(len(columns))], columns,
                                  F.col("n_fields"), truncate_columns)
-    return texts.select(*FILE_KEY, "line_number", *typed, errors.alias("errors"))
+    computed = {c.name: t for c, t in zip(columns, typed, strict=True)}
+    computed["errors"] = errors
+    return evaluate_once(texts, [*FILE_KEY, "line_number"], computed)
 
 
 def record_schema(columns: Sequence[ColumnSpec], lineage: Sequence[tuple[str, str]]) -> StructType:

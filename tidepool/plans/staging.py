@@ -19,6 +19,7 @@ from tidepool.functions.dates import wall_time
 from tidepool.operators import dml
 from tidepool.operators.loading import (ColumnSpec, LoadAborted, LoadTarget, convert, copy_into,
                                         field_values, parse_delimited, record_schema)
+from tidepool.operators.evaluation import evaluate_once
 from tidepool.operators.models import write_table
 from tidepool.session import new_run_dir
 from tidepool.sources import stage as stg
@@ -312,7 +313,10 @@ def parse_staff_xml(files: DataFrame) -> DataFrame:
     """ROW elements of staff XML files as typed records; a bad value is an error."""
     rows = stg.xml_elements(files, "ROW")
     tags = [c.name.upper() for c in STAFF_COLUMNS]
-    values = [stg.xml_child_text(F.col("element"), "ROW", t) for t in tags]
+    keep = [*FILE_KEY, "row_number"]
+    texts = evaluate_once(rows, keep, {f"_x{i}": stg.xml_child_text(F.col("element"), "ROW", t)
+                                       for i, t in enumerate(tags)})
+    values = [F.col(f"_x{i}") for i in range(len(tags))]
     typed, checks = [], []
     for value, spec in zip(values, STAFF_COLUMNS, strict=True):
         if spec.data_type == "string":
@@ -324,7 +328,9 @@ def parse_staff_xml(files: DataFrame) -> DataFrame:
                              F.struct(F.lit(spec.name).alias("column_name"), F.lit("cast").alias("error_kind"),
                                       value.alias("raw_value"))))
     errors = F.filter(F.array(*checks), lambda e: e.isNotNull())
-    return rows.select(*FILE_KEY, "row_number", *typed, errors.alias("errors"))
+    computed = {spec.name: t for spec, t in zip(STAFF_COLUMNS, typed, strict=True)}
+    computed["errors"] = errors
+    return evaluate_once(texts, keep, computed)
 
 
 def load_staff_xml(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -19,6 +19,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidepool.operators.evaluation import evaluate_once
 from tidepool.operators.versions import latest_per_key
 
 FILE_KEY = ["file_name", "file_modified"]
@@ -125,8 +126,9 @@ def is_quoted(field: Column, trim: bool = True) -> Column:
 def delimited_records(files: DataFrame, skip_header: int = 1, delimiter: str = ",") -> DataFrame:
     """Non-empty data lines with their raw field array and field count."""
     lines = file_lines(files).filter(F.col("line_number") > skip_header)
-    fields = split_fields(F.col("line"), delimiter)
-    return lines.withColumn("raw_fields", fields).withColumn("n_fields", F.size("raw_fields"))
+    keep = [c for c in lines.columns]
+    tokenized = evaluate_once(lines, keep, {"raw_fields": split_fields(F.col("line"), delimiter)})
+    return tokenized.withColumn("n_fields", F.size("raw_fields"))
 
 
 # ---------------------------------------------------------------------------
@@ -185,13 +187,13 @@ def json_documents(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     base = [c for c in files.columns if c not in ("content",)]
     lines = file_lines(files.filter(F.col("file_format") == "json"))
-    parsed_lines = lines.withColumn("doc", F.try_parse_json("line"))
+    parsed_lines = evaluate_once(lines, lines.columns, {"doc": F.try_parse_json("line")})
     line_docs = parsed_lines.filter(F.col("doc").isNotNull()).select(
         *base, F.col("line_number").alias("doc_number"), "doc")
     line_rejects = parsed_lines.filter(F.col("doc").isNull()).select(*base, "line_number")
 
     arrays = files.filter((F.col("file_format") == "json_array") & (F.trim("content") != ""))
-    parsed = arrays.withColumn("_v", F.try_parse_json("content"))
+    parsed = evaluate_once(arrays, arrays.columns, {"_v": F.try_parse_json("content")})
     elements = F.try_variant_get(F.col("_v"), "$", "array<variant>")
     array_docs = (parsed.filter(elements.isNotNull())
                   .select(*base, F.posexplode(elements).alias("_pos", "doc"))
