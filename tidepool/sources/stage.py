@@ -202,22 +202,23 @@ def json_documents(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     return line_docs.unionByName(array_docs), line_rejects.unionByName(array_rejects)
 
 
-VARIANT_KINDS = (
-    ("OBJECT", "object"), ("ARRAY", "array"), ("VOID", "null"), ("BOOLEAN", "boolean"),
-    ("STRING", "string"), ("DECIMAL", "decimal"), ("DOUBLE", "decimal"), ("FLOAT", "decimal"),
-    ("BIGINT", "integer"), ("INT", "integer"), ("SMALLINT", "integer"), ("TINYINT", "integer"),
-    ("DATE", "date"), ("TIMESTAMP", "timestamp"), ("BINARY", "binary"),
-)
+# Leading word of a variant's type name -> kind reported for it.
+VARIANT_KINDS = {
+    "OBJECT": "object", "ARRAY": "array", "VOID": "null", "BOOLEAN": "boolean", "STRING": "string",
+    "DECIMAL": "decimal", "DOUBLE": "decimal", "FLOAT": "decimal", "BIGINT": "integer", "INT": "integer",
+    "SMALLINT": "integer", "TINYINT": "integer", "DATE": "date", "TIMESTAMP": "timestamp",
+    "TIMESTAMP_NTZ": "timestamp", "BINARY": "binary",
+}
 
 
 def variant_kind(value: Column) -> Column:
-    """Kind of a variant value: object, array, integer, decimal, string, boolean or null."""
-    schema = F.schema_of_variant(value)
-    expr = None
-    for prefix, kind in VARIANT_KINDS:
-        cond = schema.startswith(prefix)
-        expr = F.when(cond, kind) if expr is None else expr.when(cond, kind)
-    return F.when(value.isNotNull(), expr)
+    """Kind of a variant value: object, array, integer, decimal, string, boolean or null.
+
+    The value's type name is computed once and its leading word looked up.
+    """
+    kinds = F.create_map(*[F.lit(x) for pair in VARIANT_KINDS.items() for x in pair])
+    word = F.regexp_extract(F.schema_of_variant(value), "^[A-Z_]+", 0)
+    return F.when(value.isNotNull(), F.element_at(kinds, word))
 
 
 def top_level_entries(doc: Column) -> Column:
