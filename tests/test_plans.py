@@ -41,3 +41,11 @@ def test_scan_reads_only_needed_columns(spark, small_tables_dir):
     plan = formatted_plan(layout.december_orders_in_place(spark, small_tables_dir))
     assert "ReadSchema: struct<order_id:bigint,order_date:date,status:string>" in plan
     assert "GreaterThanOrEqual(order_date,2024-12-01)" in plan
+
+
+def test_parse_tokenizes_each_line_once_under_filters(spark, small_tables_dir):
+    from pyspark.sql import functions as F
+    from tests.plan_checks import physical_plan
+    parsed = staging.parse_staff_csv(staging.csv_files(spark, small_tables_dir))
+    assert physical_plan(parsed.filter(F.size("errors") > 0)).count("regexp_extract_all") == 1
+    assert physical_plan(staging.validation_errors(spark, small_tables_dir)).count("regexp_extract_all") == 1
