@@ -68,4 +68,4 @@ def test_strict_rule_check_raises(spark, tables_dir):
 
 def test_raise_counts_updated_rows(spark, tables_dir):
     out = hr.raise_department(spark, tables_dir)
-    assert out.count() > 0
+    assert out.updated_rows == out.filter("deptno = 30").count() > 0

@@ -49,8 +49,9 @@ def raise_department(spark: SparkSession, tables_dir: str, deptno: int = 30) ->
                                       "comm": F.round(sal * F.lit(Decimal("0.05")), 2)},
                               F.col("deptno") == deptno)
     written = write_table(change.rows, new_run_dir(spark, "staff_raise"))
-    written.updated_rows = change.affected()
-    return written.select("empno", "deptno", "sal", "comm")
+    result = written.select("empno", "deptno", "sal", "comm")
+    result.updated_rows = change.affected()
+    return result
 
 
 RAISE_DEPARTMENT_SQL = """
