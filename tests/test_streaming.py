@@ -30,7 +30,7 @@ def test_pipe_loads_each_name_once_across_restarts_and_replays(spark, tmp_path):
         return parse_delimited(files, COLUMNS)
 
     pipe = StagedFileIngest(spark, stage, target, parse, str(tmp_path / "ck"), str(tmp_path / "w"), "people_pipe",
-                            "csv", glob="*.csv", on_error="skip_file")
+                            "csv", glob="*.csv", on_error="skip_file", max_files_per_batch=1)
     put(stage, "a/one.csv", "ID,NAME\n1,ann\n2,bob\n", dt.datetime(2024, 1, 1, 8))
     put(stage, "a/bad.csv", "ID,NAME\n3,cy\nx,dee\n", dt.datetime(2024, 1, 1, 9))
     pipe.run_available()

@@ -29,7 +29,8 @@ class StagedFileIngest:
     def __init__(self, spark: SparkSession, stage_dir: str, target: LoadTarget,
                  parse: Callable[[DataFrame], DataFrame], checkpoint_dir: str, work_dir: str,
                  pipe_name: str, file_format: str, glob: str = "*", on_error: str = "skip_file",
-                 lineage: tuple[str, ...] = ("file_name", "file_modified", "line_number")):
+                 lineage: tuple[str, ...] = ("file_name", "file_modified", "line_number"),
+                 max_files_per_batch: int | None = None):
         self.spark = spark
         self.stage_dir = stage_dir.rstrip("/")
         self.target = target
@@ -41,12 +42,17 @@ class StagedFileIngest:
         self.glob = glob
         self.on_error = on_error
         self.lineage = lineage
+        self.max_files_per_batch = max_files_per_batch
 
     def _arrivals(self) -> DataFrame:
         # Seen paths are never purged by age, so a name loads once however late it is redelivered.
-        return (self.spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
-                .option("recursiveFileLookup", "true").option("pathGlobFilter", self.glob)
-                .option("maxFileAge", "36500d").load(self.stage_dir))
+        reader = (self.spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
+                  .option("recursiveFileLookup", "true").option("pathGlobFilter", self.glob)
+                  .option("maxFileAge", "36500d"))
+        if self.max_files_per_batch:
+            # A backlog is worked off in batches of bounded size, oldest files first.
+            reader = reader.option("maxFilesPerTrigger", self.max_files_per_batch)
+        return reader.load(self.stage_dir)
 
     def _files(self, batch: DataFrame) -> DataFrame:
         prefix = "^.*?" + self.stage_dir.split("://")[-1].replace(".", "[.]") + "/"
