@@ -29,6 +29,7 @@ def _staff(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _view(spark: SparkSession, df: DataFrame, prefix: str) -> str:
+    """A uniquely named temp view; jobs drop it once their query is analyzed."""
     name = f"{prefix}_{uuid.uuid4().hex[:8]}"
     df.createOrReplaceTempView(name)
     return name
@@ -226,7 +227,9 @@ def annual_salaries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The SQL scalar function ``annual_salary`` applied to every employee."""
     view = _view(spark, _staff(spark, tables_dir), "staff")
     fn = udfs.register_annual_salary(spark)
-    return spark.sql(f"SELECT empno, sal, {fn}(sal) AS annual_salary FROM {view}")
+    out = spark.sql(f"SELECT empno, sal, {fn}(sal) AS annual_salary FROM {view}")
+    spark.catalog.dropTempView(view)
+    return out
 
 
 ANNUAL_SALARIES_SQL = "SELECT empno, sal, CAST(sal * 12 AS DECIMAL(9,2)) AS annual_salary FROM staff"
@@ -236,7 +239,9 @@ def manager_net_salaries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The lookup function ``net_sal`` applied to each employee's manager."""
     view = _view(spark, _staff(spark, tables_dir), "staff")
     fn = udfs.register_net_salary_lookup(spark, view)
-    return spark.sql(f"SELECT empno, mgr, {fn}(mgr) AS manager_net_sal FROM {view}")
+    out = spark.sql(f"SELECT empno, mgr, {fn}(mgr) AS manager_net_sal FROM {view}")
+    spark.catalog.dropTempView(view)
+    return out
 
 
 MANAGER_NET_SALARIES_SQL = """
@@ -251,7 +256,9 @@ def department_staff_calls(spark: SparkSession, tables_dir: str, departments: tu
     fn = udfs.register_department_staff(spark, view)
     calls = " UNION ALL ".join(
         f"SELECT CAST({d} AS INT) AS deptno_arg, * FROM {fn}(p_deptno => {d})" for d in departments)
-    return spark.sql(calls)
+    out = spark.sql(calls)
+    spark.catalog.dropTempView(view)
+    return out
 
 
 DEPARTMENT_STAFF_SQL = """
