@@ -41,7 +41,7 @@ def test_pipe_loads_each_name_once_across_restarts_and_replays(spark, tmp_path):
     assert rows == [("a/one.csv", 1), ("a/one.csv", 2), ("b/two.csv", 4)]
     assert {r.file_modified for r in target.rows().collect() if r.file_name == "b/two.csv"} == {dt.datetime(2024, 1, 3)}
     listing = read_stage_folder(spark, stage, "csv", "*.csv")
-    replay = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(stage)
+    replay = spark.read.option("recursiveFileLookup", "true").text(stage, wholetext=True).select("value", "_metadata")
     pipe._load_batch(replay, 0)
     assert target.rows().count() == 3
     status = {r.file_name: r.status for r in ingest_status(listing, target.ledger(), "people_pipe").collect()}
@@ -95,14 +95,21 @@ def test_stage_folder_listing_and_load(spark, tmp_path):
     stage = str(tmp_path / "stage")
     put(stage, "2024/01/p.csv", "ID,NAME\n1,Zoë\n", dt.datetime(2024, 1, 5, 12, 30))
     put(stage, "2024/02/q.csv", "ID,NAME\n2,Kraków\n", dt.datetime(2024, 2, 5))
-    listing = read_stage_folder(spark, stage, "csv")
-    got = sorted((r.file_name, r.last_modified, r.content) for r in listing.collect())
-    assert got == [("2024/01/p.csv", dt.datetime(2024, 1, 5, 12, 30), "ID,NAME\n1,Zoë\n"),
-                   ("2024/02/q.csv", dt.datetime(2024, 2, 5), "ID,NAME\n2,Kraków\n")]
+    import gzip
+    os.makedirs(os.path.join(stage, "2024", "03"))
+    with gzip.open(os.path.join(stage, "2024", "03", "r.csv.gz"), "wt", encoding="utf-8") as fh:
+        fh.write("ID,NAME\n3,Málaga\n")
+    stamp = dt.datetime(2024, 3, 1).replace(tzinfo=dt.timezone.utc).timestamp()
+    os.utime(os.path.join(stage, "2024", "03", "r.csv.gz"), (stamp, stamp))
+    listing = read_stage_folder(spark, stage)
+    got = sorted((r.file_name, r.file_format, r.last_modified, r.content) for r in listing.collect())
+    assert got == [("2024/01/p.csv", "csv", dt.datetime(2024, 1, 5, 12, 30), "ID,NAME\n1,Zoë\n"),
+                   ("2024/02/q.csv", "csv", dt.datetime(2024, 2, 5), "ID,NAME\n2,Kraków\n"),
+                   ("2024/03/r.csv.gz", "csv", dt.datetime(2024, 3, 1), "ID,NAME\n3,Málaga\n")]
     target = LoadTarget(spark, str(tmp_path / "t"), record_schema(COLUMNS, LINEAGE))
 
     def parse(files):
         return parse_delimited(files, COLUMNS)
 
     result = copy_into(target, file_versions(listing), parse, str(tmp_path / "w"), on_error="continue")
-    assert sorted(r.name for r in result.loaded.collect()) == ["Kraków", "Zoë"]
+    assert sorted(r.name for r in result.loaded.collect()) == ["Kraków", "Málaga", "Zoë"]

@@ -31,23 +31,34 @@ def utc_wall_time(instant: Column) -> Column:
     return F.timestamp_add("MICROSECOND", F.unix_micros(instant), epoch)
 
 
+COMPRESSED_SUFFIX = r"(?:\.(?:gz|bz2|deflate|lz4|snappy|zst))?"
+
+
 def read_stage_folder(spark: SparkSession, path: str, file_format: str | None = None,
                       path_glob: str | None = None) -> DataFrame:
-    """List a folder recursively as a stage: one row per file, content as UTF-8 text.
+    """List a folder recursively as a stage: one row per file, content as text.
 
-    The binary file source does not list empty files; they carry no records.
-    ``file_format`` tags every row; without it the extension names the format.
+    Compressed files (``.gz``, ``.bz2`` ...) are decompressed transparently.
+    Empty files carry no records and are not listed.  ``file_format`` tags
+    every row; without it the extension before any compression suffix
+    names the format.
     """
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+    reader = spark.read.option("recursiveFileLookup", "true")
     if path_glob:
         reader = reader.option("pathGlobFilter", path_glob)
-    files = reader.load(path)
-    root = path.rstrip("/") + "/"
-    relative = F.regexp_replace(F.col("path"), "^.*?" + re.escape(root.split("://")[-1]), "")
-    fmt = F.lit(file_format) if file_format else F.lower(F.regexp_extract(F.col("path"), r"\.([^./]+)$", 1))
-    return files.select(relative.alias("file_name"), fmt.alias("file_format"),
-                        utc_wall_time(F.col("modificationTime")).alias("last_modified"),
-                        F.decode(F.col("content"), "UTF-8").alias("content"))
+    files = reader.text(path, wholetext=True)
+    return stage_rows(files, path, file_format)
+
+
+def stage_rows(files: DataFrame, root: str, file_format: str | None = None) -> DataFrame:
+    """Whole-text file rows (``value`` plus ``_metadata``) in the stage listing shape."""
+    prefix = "^.*?" + re.escape(root.rstrip("/").split("://")[-1]) + "/"
+    path = F.col("_metadata.file_path")
+    fmt = (F.lit(file_format) if file_format
+           else F.lower(F.regexp_extract(path, r"\.([^./]+)" + COMPRESSED_SUFFIX + "$", 1)))
+    return files.select(F.regexp_replace(path, prefix, "").alias("file_name"), fmt.alias("file_format"),
+                        utc_wall_time(F.col("_metadata.file_modification_time")).alias("last_modified"),
+                        F.col("value").alias("content"))
 
 
 def file_versions(stage: DataFrame, formats: Iterable[str] | None = None) -> DataFrame:

@@ -18,10 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidepool.operators.loading import LoadTarget, copy_into
-from tidepool.sources.stage import utc_wall_time
-
-BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-
+from tidepool.sources.stage import file_versions, stage_rows
 
 class StagedFileIngest:
     """Load files matching ``glob`` under ``stage_dir`` into ``target`` as they arrive."""
@@ -46,20 +43,16 @@ class StagedFileIngest:
 
     def _arrivals(self) -> DataFrame:
         # Seen paths are never purged by age, so a name loads once however late it is redelivered.
-        reader = (self.spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
-                  .option("recursiveFileLookup", "true").option("pathGlobFilter", self.glob)
-                  .option("maxFileAge", "36500d"))
+        reader = (self.spark.readStream.option("recursiveFileLookup", "true")
+                  .option("pathGlobFilter", self.glob).option("maxFileAge", "36500d"))
         if self.max_files_per_batch:
             # A backlog is worked off in batches of bounded size, oldest files first.
             reader = reader.option("maxFilesPerTrigger", self.max_files_per_batch)
-        return reader.load(self.stage_dir)
+        return reader.text(self.stage_dir, wholetext=True).select("value", "_metadata")
 
     def _files(self, batch: DataFrame) -> DataFrame:
-        prefix = "^.*?" + self.stage_dir.split("://")[-1].replace(".", "[.]") + "/"
-        return batch.select(F.regexp_replace("path", prefix, "").alias("file_name"),
-                            utc_wall_time(F.col("modificationTime")).alias("file_modified"),
-                            F.lit(self.file_format).alias("file_format"),
-                            F.decode("content", "UTF-8").alias("content"))
+        """A micro-batch of whole files in the stage listing shape (compressed files decompressed)."""
+        return file_versions(stage_rows(batch, self.stage_dir, self.file_format))
 
     def _load_batch(self, batch: DataFrame, batch_id: int) -> None:
         copy_into(self.target, self._files(batch), self.parse, os.path.join(self.work_dir, f"batch={batch_id}"),
