@@ -2,7 +2,7 @@
 
 A policy is a function of the role and the row.  The role is an argument,
 not a session property, so the same job publishes one governed table per
-role.  Row filters judge raw values; masks apply afterwards.  These shape
+role.  Row filters decide on raw values; masks apply afterwards.  These shape
 what a role is given; they do not stop anyone who can read the files.
 """
 
