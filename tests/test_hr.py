@@ -64,6 +64,9 @@ def test_strict_rule_check_raises(spark, tables_dir):
     missing = spark.createDataFrame([(-1,)], "empno bigint")
     with pytest.raises(LookupError):
         hr.salary_rule_check(spark, tables_dir, requested=missing)
+    first = spark.read.parquet(f"{tables_dir}/staff.parquet").select("empno").limit(1)
+    twice = first.unionAll(first)
+    assert hr.salary_rule_check(spark, tables_dir, requested=twice).count() == 1
 
 
 def test_raise_counts_updated_rows(spark, tables_dir):

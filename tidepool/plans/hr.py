@@ -356,13 +356,12 @@ def salary_rule_check(spark: SparkSession, tables_dir: str, requested: DataFrame
     In strict mode the first coded error is raised instead of returned.
     """
     staff = _staff(spark, tables_dir)
-    requested = staff.select("empno") if requested is None else requested.select("empno")
-    found = requested.join(staff.select("empno", "sal"), "empno", "left")
-    matches = found.groupBy("empno").agg(F.count("sal").alias("n"), F.count(F.lit(1)).alias("rows"))
-    bad = matches.filter(F.col("rows") > 1).limit(1).collect()
-    missing = requested.join(staff.select("empno"), "empno", "left_anti").limit(1).collect()
-    if bad or missing:
+    requested = (staff.select("empno") if requested is None else requested.select("empno")).distinct()
+    matches = staff.groupBy("empno").agg(F.count(F.lit(1)).alias("rows"))
+    checked = requested.join(matches, "empno", "left")
+    if not checked.filter(F.coalesce(F.col("rows"), F.lit(0)) != 1).isEmpty():
         raise LookupError("a requested empno matches no row or several rows")
+    found = requested.join(staff.select("empno", "sal"), "empno")
     failing = F.col("sal") < 1000
     result = found.select("empno",
                           F.when(failing, F.lit(SALARY_RULE_CODE)).cast("int").alias("error_code"),
