@@ -211,3 +211,22 @@ def test_xml_child_reads_agree_with_xpath(spark):
     assert [tuple(r) for r in fast] == [tuple(r) for r in exact]
     assert tuple(fast[0]) == ("A & B <x>", "CLERK", "", "5<6", None, None)
     assert tuple(fast[1]) == (" pad ", None, None, None, None, "2")
+
+
+def test_reads_below_retention_fail_and_consumers_track_offsets(spark, tmp_path):
+    from tidepool.plans import crm
+    rows = [(1, "a", "x", None, "I", 1), (1, "b", "x", None, "U", 3), (2, "c", "y", None, "I", 4)]
+    h = history(spark, rows).withColumn("last_updated", F.col("_commit_ts")).withColumn("_statement_id", F.lit("s"))
+    kept = crm.RetainedHistory(crm.compact_history(h, 3), 3)
+    assert sorted((r.cust_id, r.cust_name) for r in kept.state_at(4).collect()) == [(1, "b"), (2, "c")]
+    with pytest.raises(changes.StaleReadError):
+        kept.state_at(2)
+    consumers = crm.ChangeConsumers(spark, h, {"a": 1, "b": 4}, str(tmp_path / "c"), retention_cutoff=1)
+    assert consumers.has_data("a") and not consumers.has_data("b")
+    consumers.read("a")
+    assert consumers.offsets() == {"a": 1, "b": 4}
+    written = consumers.consume("a", str(tmp_path / "w"))
+    assert written.count() == 3 and consumers.offsets() == {"a": 4, "b": 4}
+    stale = crm.ChangeConsumers(spark, h, {"old": 0}, str(tmp_path / "s"), retention_cutoff=1)
+    with pytest.raises(changes.StaleReadError):
+        stale.read("old")
