@@ -230,3 +230,23 @@ def test_reads_below_retention_fail_and_consumers_track_offsets(spark, tmp_path)
     stale = crm.ChangeConsumers(spark, h, {"old": 0}, str(tmp_path / "s"), retention_cutoff=1)
     with pytest.raises(changes.StaleReadError):
         stale.read("old")
+
+
+def test_branch_keeps_rows_deleted_from_parent_after_fork(spark):
+    from tidepool.plans import crm
+    rows = [(1, "a", "x", None, "I", 1), (2, "b", "x", None, "I", 1), (1, None, None, None, "D", 3)]
+    parent = history(spark, rows)
+    own = crm.delete_changes(spark.createDataFrame([(2,)], "cust_id long"), 3)
+    branch = crm.branch_history(parent, 2, own)
+    sides = sorted((r.side, r.cust_id) for r in crm.parent_and_branch_states(parent, branch).collect())
+    assert sides == [("branch", 1), ("parent", 2)]
+
+
+def test_unload_caps_records_per_file(spark, tmp_path):
+    import glob
+    from tidepool.operators import unload
+    df = spark.range(100).selectExpr("id", "cast(id as string) AS s").coalesce(1)
+    unload.unload_csv(df, str(tmp_path / "csv"), max_records_per_file=30)
+    assert len(glob.glob(str(tmp_path / "csv" / "part-*.csv.gz"))) == 4
+    back = unload.read_unloaded_csv(spark, str(tmp_path / "csv"), "id bigint, s string")
+    assert sorted(back.collect()) == sorted(df.collect())
