@@ -250,3 +250,16 @@ def test_unload_caps_records_per_file(spark, tmp_path):
     assert len(glob.glob(str(tmp_path / "csv" / "part-*.csv.gz"))) == 4
     back = unload.read_unloaded_csv(spark, str(tmp_path / "csv"), "id bigint, s string")
     assert sorted(back.collect()) == sorted(df.collect())
+
+
+def test_statement_lookup_rejects_unknown_and_split_statements(spark):
+    from tidepool.plans import crm
+    rows = [(1, "a", "x", None, "I", 1), (2, "b", "x", None, "I", 2), (3, "c", "x", None, "I", 3)]
+    h = history(spark, rows).withColumn(
+        "_statement_id", F.when(F.col("_version") == 1, "s1").otherwise("s23"))
+    assert crm.statement_version(h, "s1") == 1
+    with pytest.raises(KeyError):
+        crm.statement_version(h, "nope")
+    with pytest.raises(ValueError):
+        crm.statement_version(h, "s23")
+    assert crm.statement_id_of_version(h, 1) == "s1"
