@@ -263,3 +263,16 @@ def test_statement_lookup_rejects_unknown_and_split_statements(spark):
     with pytest.raises(ValueError):
         crm.statement_version(h, "s23")
     assert crm.statement_id_of_version(h, 1) == "s1"
+
+
+def test_json_unload_drops_or_keeps_null_members(spark, tmp_path):
+    from tidepool.operators import unload
+    df = spark.createDataFrame([(1, None), (2, "b")], "id long, name string").select(F.struct("id", "name").alias("o"))
+    unload.unload_json(df, str(tmp_path / "drop"))
+    unload.unload_json(df, str(tmp_path / "keep"), keep_nulls=True)
+    dropped = sorted(r.value for r in spark.read.text(str(tmp_path / "drop")).collect())
+    kept = sorted(r.value for r in spark.read.text(str(tmp_path / "keep")).collect())
+    assert dropped == ['{"id":1}', '{"id":2,"name":"b"}']
+    assert kept == ['{"id":1,"name":null}', '{"id":2,"name":"b"}']
+    back = unload.read_unloaded_json(spark, str(tmp_path / "keep"), "id long, name string")
+    assert sorted((r.id, r.key_count) for r in back.collect()) == [(1, 2), (2, 2)]

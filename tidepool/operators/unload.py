@@ -37,15 +37,17 @@ def read_unloaded_csv(spark: SparkSession, path: str, schema: StructType | str)
     return spark.read.options(**CSV_OPTIONS).option("mode", "FAILFAST").schema(schema).csv(path)
 
 
-def unload_json(df: DataFrame, path: str) -> None:
+def unload_json(df: DataFrame, path: str, keep_nulls: bool = False) -> None:
     """One JSON object per line from a single struct, map or variant column.
 
-    NULL fields are left out of each object.  More than one column is
-    refused: build the object first.
+    NULL fields are left out of each object unless ``keep_nulls``, which
+    writes them as JSON null.  More than one column is refused: build the
+    object first.
     """
     if len(df.columns) != 1:
         raise ValueError("JSON unload takes exactly one column; build an object column first")
-    df.select(F.to_json(F.col(df.columns[0])).alias("value")).write.mode("overwrite").text(path)
+    options = {"ignoreNullFields": "false"} if keep_nulls else {}
+    df.select(F.to_json(F.col(df.columns[0]), options).alias("value")).write.mode("overwrite").text(path)
 
 
 def read_unloaded_json(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
