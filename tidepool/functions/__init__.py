@@ -1 +1 @@
-"""Column functions: reusable expressions built from Spark's built-ins."""
+"""Column expressions built from Spark's built-ins: money, dates, macros, synthetic values and UDFs."""
