@@ -8,6 +8,7 @@ memory of a Python worker does not depend on how rows are batched.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -124,3 +125,15 @@ def extended_schema(df: DataFrame, added: list[T.StructField], dropped: tuple[st
     """The frame's schema with added fields; a column of the same name gives way, whatever its case."""
     gone = {f.name.lower() for f in added} | {d.lower() for d in dropped}
     return T.StructType([f for f in df.schema.fields if f.name.lower() not in gone] + added)
+
+
+@contextmanager
+def arrow_rows(spark: SparkSession, rows: int) -> Iterator[None]:
+    """While jobs of this block run, send at most ``rows`` rows per Arrow batch: for rows of several megabytes."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, str(rows))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
