@@ -6,11 +6,14 @@ few mantissa bits of its smallest hash, one byte in all.  Bands of registers nam
 the buckets in which similar texts meet.
 
 Texts with equal sets form one class first, so copies cost nothing later.  Inside a
-bucket no all-pairs list is made: every class is compared with one smaller class it
-meets, which settles most groups at once.  Only classes of one bucket that are still
-in different groups are then compared with each other.  Before two texts are
-fetched, their similarity is estimated from the registers, corrected for registers
-that agree by chance; every link is confirmed on the full sets.
+bucket no all-pairs list is made: every class is compared with the most central class
+it meets, the one with the most company over all its buckets.  This settles most
+groups at once, as edited copies resemble their original more than each other.  Only
+classes of one bucket that are still in different groups are then compared, and of
+those only pairs whose similarity can be high enough given how many of their shingles
+no other candidate has.  Before two texts are fetched, their similarity is estimated
+from the registers, corrected for registers that agree by chance; every link is
+confirmed on the full sets.
 """
 
 from __future__ import annotations
@@ -113,6 +116,15 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             names=["id", "n", "same", "sketch"])
 
 
+def _shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per text and distinct shingle."""
+    for batch, data, offsets in text_slices(batches):
+        sets = list(shingle_sets(data, offsets))
+        ids = np.repeat(batch.column(0).to_numpy(), [len(s) for s in sets])
+        yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(np.concatenate(sets).view(np.int64))],
+                                         names=["id", "shingle"])
+
+
 def _plausible(percent: int):
     """Keeps pairs whose estimate could still belong to a similarity of ``percent``, six deviations wide."""
     level = percent / 100
@@ -167,8 +179,8 @@ def near_duplicates(texts: DataFrame, percent: int = PERCENT, key: str = "doc_id
 
     band = f"transform(sequence(0, {BANDS - 1}), k -> xxhash64(k, substring(sketch, k * {ROWS} + 1, {ROWS})))"
     buckets = classes.select("id", "n", F.explode(F.expr(band)).alias("bucket"))
-    pivots = buckets.groupBy("bucket").agg(F.min(F.struct("id", "n")).alias("pivot"), F.count("*").alias("size"))
-    members = saved(buckets.join(pivots.where("size > 1"), "bucket").select("bucket", "id", "n", "pivot"), "members")
+    shared = buckets.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
+    members = saved(buckets.join(shared, "bucket"), "members")
     met = members.select("id").distinct()
     sources = saved(texts.join(met, "id").groupBy("id").agg(F.max("text").alias("text")), "texts")
     sketch_of = classes.select("id", "n", "sketch")
@@ -183,8 +195,11 @@ def near_duplicates(texts: DataFrame, percent: int = PERCENT, key: str = "doc_id
     def alike(a: str, b: str):
         return F.expr(f"100 * least({a}, {b}) >= {percent} * greatest({a}, {b})")
 
-    first = members.where(F.col("id") > F.col("pivot.id")).where(alike("n", "pivot.n")).groupBy(
-        F.col("id").alias("a")).agg(F.min("pivot.id").alias("b"))
+    company = members.groupBy("id").agg(F.sum("size").alias("company"))
+    central = members.join(company, "id").groupBy("bucket").agg(
+        F.max(F.struct("company", (-F.col("id")).alias("order"), "id", "n")).alias("centre"))
+    first = members.join(central, "bucket").where(F.col("id") != F.col("centre.id")).where(alike("n", "centre.n")).groupBy(
+        F.col("id").alias("a")).agg(F.max("centre").alias("centre")).select("a", F.col("centre.id").alias("b"))
     links = confirmed(first, "first_links")
     groups = connected_components(links, f"{folder}/first")
 
@@ -192,9 +207,18 @@ def near_duplicates(texts: DataFrame, percent: int = PERCENT, key: str = "doc_id
         "bucket", "id", "n", F.coalesce("component", "id").alias("part"))
     mixed = grouped.groupBy("bucket").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
     grouped = saved(grouped.join(mixed.select("bucket"), "bucket"), "open")
-    a, b = grouped.toDF("bucket", "a", "n_a", "part_a"), grouped.toDF("bucket", "b", "n_b", "part_b")
-    open_pairs = a.join(b, "bucket").where("a > b and part_a <> part_b").where(alike("n_a", "n_b")).select(
-        "a", "b").distinct()
+    own = sources.join(grouped.select("id").distinct(), "id", "left_semi").mapInArrow(
+        _shingles, "id long, shingle long").groupBy("shingle").agg(
+            F.min("id").alias("id"), F.max("id").alias("last")).where("id = last").groupBy("id").agg(
+                F.count("*").alias("own"))
+    grouped = grouped.join(own, "id", "left").select("bucket", "id", "n", "part", F.coalesce("own", F.lit(0)).alias("own"))
+    # What only one of the two has is missing in their intersection and counts in their union.
+    possible = F.expr(f"""100 * (n_a - own_a) >= {percent} * (n_a + own_b)
+        and 100 * (n_b - own_b) >= {percent} * (n_b + own_a)""")
+    a = grouped.toDF("bucket", "a", "n_a", "part_a", "own_a").where(f"100 * (n_a - own_a) >= {percent} * n_a")
+    b = grouped.toDF("bucket", "b", "n_b", "part_b", "own_b").where(f"100 * (n_b - own_b) >= {percent} * n_b")
+    open_pairs = a.join(b, "bucket").where("a > b and part_a <> part_b").where(alike("n_a", "n_b")).where(
+        possible).select("a", "b").distinct()
     more = confirmed(open_pairs, "more_links")
     components = connected_components(links.union(more), f"{folder}/all")
 
