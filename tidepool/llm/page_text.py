@@ -30,6 +30,7 @@ from tidepool.llm.textbatches import bound_arrow_batches, extended_schema, text_
 from tidepool.sources.tables import read_table
 
 LOW_IMPORTANCE = 0.15
+HOST_PARTS = 32  # a host's pages meet its cut branches in so many groups, so that a large host is no single task
 FEWEST_PAGES = 20  # with fewer different pages, a host's entropies say little
 
 INLINE = frozenset("a abbr b bdi bdo big cite code del dfn em font i ins kbd label mark q s samp small span strong sub "
@@ -170,8 +171,11 @@ def extract_main_text(pages: DataFrame, url: str = "url", html: str = "html") ->
                      for page, paths in zip(column[html], column["_cut"])]
             yield with_columns(batch, schema, {"text": pa.array(texts, pa.string())})
 
-    return pages.withColumn("_host", host).join(
-        cut.toDF("_host", "_cut"), "_host", "left").mapInArrow(extract, schema)
+    part = F.pmod(F.xxhash64(url, F.octet_length(html)), F.lit(HOST_PARTS))
+    cut = cut.select(F.col("host").alias("_host"), F.col("cut").alias("_cut"),
+                     F.explode(F.sequence(F.lit(0), F.lit(HOST_PARTS - 1)).cast("array<bigint>")).alias("_part"))
+    return pages.withColumns({"_host": host, "_part": part}).join(cut, ["_host", "_part"], "left").mapInArrow(
+        extract, schema)
 
 
 def page_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
