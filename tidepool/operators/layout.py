@@ -114,6 +114,7 @@ def files_touched(table: DataFrame, column: str, lo, hi) -> int:
 
 def one_file_per_key(df: DataFrame, key: Column, path: str) -> DataFrame:
     """Write one file per distinct ``key`` value (a layout to audit)."""
-    (df.withColumn("_file_key", key).repartition("_file_key").drop("_file_key")
-     .write.mode("overwrite").parquet(path))
-    return df.sparkSession.read.parquet(path)
+    # Partitioned by the key, so that merged shuffle partitions still write separate files.
+    (df.withColumn("_file_key", key).repartition("_file_key")
+     .write.mode("overwrite").partitionBy("_file_key").parquet(path))
+    return df.sparkSession.read.parquet(path).drop("_file_key")

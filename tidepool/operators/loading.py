@@ -357,8 +357,8 @@ def copy_into(target: LoadTarget, files: DataFrame, parse, run_dir: str, *, on_e
         "first_error", "first_error_line", F.lit(pipe_name).cast("string").alias("pipe_name"),
         F.lit(load_id).alias("load_id"), now.alias("last_load_time"))
     rejects = (parsed.join(skip_keys, FILE_KEY, "left_anti").filter(F.size("errors") > 0)
-               .select(*lineage, F.explode("errors").alias("e"))
-               .select(*lineage, "e.column_name", "e.error_kind", "e.raw_value"))
+               .select(*lineage, F.col("errors")[0].alias("e"), "errors")
+               .select(*lineage, "e.column_name", "e.error_kind", "e.raw_value", "errors"))
     rejects.write.parquet(os.path.join(target.path, "_rejects", f"load_id={load_id}"))
     target.append(good, ledger_rows, load_id)
     data = target.load_rows(load_id)

@@ -130,8 +130,7 @@ def parse_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     ok = F.try_parse_json("line").isNotNull()
     per_line_file = lines.groupBy(*FILE_KEY).agg(F.count_if(ok).alias("valid"), F.count_if(~ok).alias("invalid"))
     arrays = files.filter(F.col("file_format") == "json_array")
-    parsed = F.try_parse_json("content")
-    elements = F.try_variant_get(parsed, "$", "array<variant>")
+    elements = F.from_json("content", "array<variant>")
     blank = F.trim("content") == ""
     # The whole content is one unit: an outer array of documents, or invalid.
     per_array_file = arrays.select(

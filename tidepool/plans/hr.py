@@ -240,6 +240,7 @@ def manager_net_salaries(spark: SparkSession, tables_dir: str) -> DataFrame:
     view = _view(spark, _staff(spark, tables_dir), "staff")
     fn = udfs.register_net_salary_lookup(spark, view)
     out = spark.sql(f"SELECT empno, mgr, {fn}(mgr) AS manager_net_sal FROM {view}")
+    spark.sql(f"DROP TEMPORARY FUNCTION {fn}")  # it reads the view, so both go
     spark.catalog.dropTempView(view)
     return out
 
@@ -257,6 +258,7 @@ def department_staff_calls(spark: SparkSession, tables_dir: str, departments: tu
     calls = " UNION ALL ".join(
         f"SELECT CAST({d} AS INT) AS deptno_arg, * FROM {fn}(p_deptno => {d})" for d in departments)
     out = spark.sql(calls)
+    spark.sql(f"DROP TEMPORARY FUNCTION {fn}")
     spark.catalog.dropTempView(view)
     return out
 
@@ -273,21 +275,21 @@ def gratuity_payout(spark: SparkSession, tables_dir: str, as_of: dt.date = dt.da
                     empno: int | None = None, deptno: int | None = None) -> DataFrame:
     """Gratuity for leavers with five or more years: round(15 * sal * years / 26).
 
-    ``as_of`` stands in for the current date so results repeat.  Optionally
-    limited to one employee or one department; the values are the same as in
-    a full run.  The gratuity is written back to the staff table.
+    ``as_of`` stands in for the current date so results repeat.  The gratuity
+    is written back to the whole staff table; ``empno`` and ``deptno`` limit
+    only the report.
     """
     staff = _staff(spark, tables_dir)
-    if empno is not None:
-        staff = staff.filter(F.col("empno") == empno)
-    if deptno is not None:
-        staff = staff.filter(F.col("deptno") == deptno)
     years = dates.date_diff("year", F.col("hiredate"), F.lit(as_of))
     eligible = (years >= 5) & F.col("doe").isNotNull()
     gratuity = F.when(eligible, F.round(F.lit(15) * F.col("sal") * years / F.lit(26), 0).cast("bigint"))
     decided = staff.select("*", years.alias("years"), F.when(eligible, "Y").otherwise("N").alias("eligible"),
                            gratuity.alias("gratuity"))
     written = write_table(decided.drop("years", "eligible"), new_run_dir(spark, "gratuity"))
+    if empno is not None:
+        decided = decided.filter(F.col("empno") == empno)
+    if deptno is not None:
+        decided = decided.filter(F.col("deptno") == deptno)
     report = decided.select(
         "empno", "years", "eligible",
         F.when(F.col("eligible") == "Y", "Eligible for Gratuity").otherwise("Not eligible for Gratuity")
@@ -324,10 +326,12 @@ def net_pay_and_raise(spark: SparkSession, tables_dir: str, department: str = "S
     change = dml.update_where(with_net.withColumn("new_sal", F.col("sal")),
                               {"new_sal": F.round(F.col("sal") * factor, 2)},
                               F.col("dname") == department)
-    written = write_table(change.rows.select("empno", "deptno", "net_sal", "new_sal"),
-                         new_run_dir(spark, "net_pay"))
-    written.message = f"Updated {change.affected()} employees in {department}"
-    return written
+    table = change.rows.select(*(F.col("new_sal").alias("sal") if c == "sal" else c for c in staff.columns), "net_sal")
+    written = write_table(table, new_run_dir(spark, "net_pay"))
+    report = written.select("empno", "deptno", "net_sal", F.col("sal").alias("new_sal"))
+    report.message = f"Updated {change.affected()} employees in {department}"
+    report.staff_table = written
+    return report
 
 
 NET_PAY_SQL = """

@@ -110,7 +110,7 @@ def _field_pattern(delimiter: str) -> str:
     d = re.escape(delimiter)
     # A field starts after the line start or a delimiter; it is either a quoted
     # token (doubled quotes inside, blanks around) or a run of non-delimiters.
-    return f'(?<=^|{d})(\\s*"(?:[^"]|"")*"\\s*(?={d}|$)|[^{d}]*)'
+    return f'(?<=^|{d})(\\s*"[^"]*(?:""[^"]*)*"\\s*(?={d}|$)|[^{d}]*)'
 
 
 def split_fields(line: Column, delimiter: str = ",") -> Column:
@@ -148,7 +148,7 @@ def delimited_records(files: DataFrame, skip_header: int = 1, delimiter: str = "
 def xml_elements(files: DataFrame, row_tag: str) -> DataFrame:
     """One row per ``row_tag`` element of each file, numbered from 1 in file order."""
     tag = re.escape(row_tag)
-    pattern = f"(?s)<{tag}(?:\\s[^>]*)?(?:/>|>.*?</{tag}>)"
+    pattern = f"(?s)<{tag}(?:\\s[^>]*?)?(?:/>|(?<!/)>.*?</{tag}>)"
     return files.select(*[c for c in files.columns if c != "content"],
                         F.posexplode(F.regexp_extract_all(F.col("content"), F.lit(pattern), 0))
                         .alias("_pos", "element")).select(
@@ -204,8 +204,9 @@ def json_documents(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     line_rejects = parsed_lines.filter(F.col("doc").isNull()).select(*base, "line_number")
 
     arrays = files.filter((F.col("file_format") == "json_array") & (F.trim("content") != ""))
-    parsed = evaluate_once(arrays, arrays.columns, {"_v": F.try_parse_json("content")})
-    elements = F.try_variant_get(F.col("_v"), "$", "array<variant>")
+    # Element by element: one value for the whole content would be limited in size.
+    parsed = evaluate_once(arrays, arrays.columns, {"_v": F.from_json("content", "array<variant>")})
+    elements = F.col("_v")
     array_docs = (parsed.filter(elements.isNotNull())
                   .select(*base, F.posexplode(elements).alias("_pos", "doc"))
                   .select(*base, (F.col("_pos") + 1).cast("int").alias("doc_number"), "doc"))
