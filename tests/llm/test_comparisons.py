@@ -1,6 +1,7 @@
 """Near duplicates and benchmark overlap against brute-force versions."""
 
 import hashlib
+import random
 import re
 from collections import Counter
 
@@ -56,6 +57,20 @@ def test_copies_linked_only_through_their_original(spark):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == linked_groups(rows)
 
 
+def test_near_misses_of_a_large_group(spark):
+    """Made up: copies with one to nine edits from a few words, so many are just below the limit to the original."""
+    words, rng = [f"w{i}" for i in range(120)], random.Random(5)
+    rows = [(500, " ".join(words))]
+    for k in range(400):
+        copy = list(words)
+        for _ in range(rng.randint(1, 9)):
+            at = rng.randrange(len(copy))
+            copy[at:at + 1] = rng.choice([[], ["x"], ["y", "z"]])
+        rows.append((k, " ".join(copy)))
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == linked_groups(rows)
+
+
 def test_odd_rows_of_near_duplicates(odd_documents):
     rows = sorted((r.doc_id or 0, r.component_id or 0, r.n_shingles, r.kept) for r in near_duplicates(odd_documents).collect())
     assert rows == [(0, 0, 1, True), (1, 1, 0, True), (2, 2, 0, True), (3, 3, 1, True), (4, 3, 1, False), (4, 3, 1, False),

@@ -10,10 +10,9 @@ bucket no all-pairs list is made: every class is compared with the most central
 it meets, the one with the most company over all its buckets.  This settles most
 groups at once, as edited copies resemble their original more than each other.  Only
 classes of one bucket that are still in different groups are then compared, and of
-those only pairs whose similarity can be high enough given how many of their shingles
-no other candidate has.  Before two texts are fetched, their similarity is estimated
-from the registers, corrected for registers that agree by chance; every link is
-confirmed on the full sets.
+those only pairs whose rarest common shingle leaves room for enough others.  Before
+two texts are fetched, their similarity is estimated from the registers, corrected
+for registers that agree by chance; every link is confirmed on the full sets.
 """
 
 from __future__ import annotations
@@ -23,7 +22,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidepool.llm.components import connected_components
@@ -155,6 +154,27 @@ def _confirm(percent: int):
     return keep
 
 
+def _pairs_across_groups(shingles: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of sets in different groups that may be similar enough, by their rarest common shingle.
+
+    ``shingles`` holds (id, shingle), ``sets`` (id, n, part).  All sets list their shingles in
+    one order: those found in a single group first, then from rare to frequent.  Two sets share
+    nothing before the first common shingle, so its places in both lists bound their
+    intersection.  The largest group at a shingle is never compared with itself.
+    """
+    spread = shingles.join(sets, "id").groupBy("shingle", "part").agg(F.count("*").alias("sets")).groupBy("shingle").agg(
+        F.sum("sets").alias("holders"), F.count("*").alias("parts"),
+        F.max(F.struct("sets", "part"))["part"].alias("main")).where("parts > 1").drop("parts")
+    from_frequent = Window.partitionBy("id").orderBy(F.desc("holders"), F.desc("shingle"))
+    listed = shingles.join(spread, "shingle").withColumn("rest", F.row_number().over(from_frequent)).join(sets, "id").where(
+        f"100 * rest >= {percent} * n").select("shingle", "main", "id", "n", "part", "rest")
+    others = listed.where("part <> main").drop("main").toDF("shingle", "a", "n_a", "part_a", "rest_a")
+    return others.join(listed.toDF("shingle", "main", "b", "n_b", "part_b", "rest_b"), "shingle").where(
+        f"""part_a <> part_b and (part_b = main or a > b)
+        and {100 + percent} * least(rest_a, rest_b) >= {percent} * (n_a + n_b)""").select(
+            F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+
+
 def near_duplicates(texts: DataFrame, percent: int = PERCENT, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Group texts whose shingle sets share at least ``percent`` % of their union, directly or through others.
 
@@ -206,20 +226,9 @@ def near_duplicates(texts: DataFrame, percent: int = PERCENT, key: str = "doc_id
     grouped = members.join(groups.withColumnRenamed("node", "id"), "id", "left").select(
         "bucket", "id", "n", F.coalesce("component", "id").alias("part"))
     mixed = grouped.groupBy("bucket").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
-    grouped = saved(grouped.join(mixed.select("bucket"), "bucket"), "open")
-    own = sources.join(grouped.select("id").distinct(), "id", "left_semi").mapInArrow(
-        _shingles, "id long, shingle long").groupBy("shingle").agg(
-            F.min("id").alias("id"), F.max("id").alias("last")).where("id = last").groupBy("id").agg(
-                F.count("*").alias("own"))
-    grouped = grouped.join(own, "id", "left").select("bucket", "id", "n", "part", F.coalesce("own", F.lit(0)).alias("own"))
-    # What only one of the two has is missing in their intersection and counts in their union.
-    possible = F.expr(f"""100 * (n_a - own_a) >= {percent} * (n_a + own_b)
-        and 100 * (n_b - own_b) >= {percent} * (n_b + own_a)""")
-    a = grouped.toDF("bucket", "a", "n_a", "part_a", "own_a").where(f"100 * (n_a - own_a) >= {percent} * n_a")
-    b = grouped.toDF("bucket", "b", "n_b", "part_b", "own_b").where(f"100 * (n_b - own_b) >= {percent} * n_b")
-    open_pairs = a.join(b, "bucket").where("a > b and part_a <> part_b").where(alike("n_a", "n_b")).where(
-        possible).select("a", "b").distinct()
-    more = confirmed(open_pairs, "more_links")
+    unsettled = saved(grouped.join(mixed.select("bucket"), "bucket").select("id", "n", "part").distinct(), "unsettled")
+    shingles = sources.join(unsettled.select("id"), "id").mapInArrow(_shingles, "id long, shingle long")
+    more = confirmed(_pairs_across_groups(shingles, unsettled, percent), "more_links")
     components = connected_components(links.union(more), f"{folder}/all")
 
     by_class = classes.join(components.withColumnRenamed("node", "id"), "id", "left").select(
