@@ -263,6 +263,16 @@ def test_statement_lookup_rejects_unknown_and_split_statements(spark):
     with pytest.raises(ValueError):
         crm.statement_version(h, "s23")
     assert crm.statement_id_of_version(h, 1) == "s1"
+    with pytest.raises(KeyError):
+        crm.statement_id_of_version(h, 99)
+
+
+def test_csv_unload_keeps_line_breaks(spark, tmp_path):
+    from tidepool.operators import unload
+    rows = [(1, "two\nlines"), (2, 'quote " and\r\nbreak'), (3, None), (4, ""), (5, " blank "), (6, "\n")]
+    unload.unload_csv(spark.createDataFrame(rows, "id bigint, s string"), str(tmp_path / "csv"))
+    back = unload.read_unloaded_csv(spark, str(tmp_path / "csv"), "id bigint, s string")
+    assert sorted(tuple(r) for r in back.collect()) == rows
 
 
 def test_json_unload_drops_or_keeps_null_members(spark, tmp_path):

@@ -1,8 +1,8 @@
 """Unloading tables to files in a stage folder, and reading them back.
 
 Writers and readers share one set of options, so a round trip keeps every
-row: NULL is an empty unquoted field, an empty string is a quoted one, and
-blanks are never trimmed.
+row: NULL is an empty unquoted field, an empty string is a quoted one, blanks
+are never trimmed, and texts may hold line breaks.
 """
 
 from __future__ import annotations
@@ -12,12 +12,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 CSV_OPTIONS = {
-    "header": "true", "sep": ",", "quote": '"', "escape": '"', "nullValue": "", "emptyValue": '""',
+    "header": "true", "sep": ",", "lineSep": "\n", "quote": '"', "escape": '"', "nullValue": "", "emptyValue": '""',
     "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
     "dateFormat": "yyyy-MM-dd", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
     "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
 
+# Unquoted empty fields are read as a noncharacter that stands for NULL, which keeps quoted ones apart.
+CSV_READ_OPTIONS = {"nullValue": "\uffff", "emptyValue": "", "multiLine": "true", "mode": "FAILFAST"}
+
 
 def unload_csv(df: DataFrame, path: str, single: bool = False, max_records_per_file: int | None = None,
                compression: str = "gzip") -> None:
@@ -34,7 +37,9 @@ def unload_csv(df: DataFrame, path: str, single: bool = False, max_records_per_f
 
 
 def read_unloaded_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    return spark.read.options(**CSV_OPTIONS).option("mode", "FAILFAST").schema(schema).csv(path)
+    """The unloaded rows with their types.  A file is read by one task: cap its rows when writing."""
+    reader = spark.read.options(**CSV_OPTIONS | CSV_READ_OPTIONS)
+    return reader.schema(schema).csv(path)
 
 
 def unload_json(df: DataFrame, path: str, keep_nulls: bool = False) -> None:

@@ -164,11 +164,10 @@ def statement_version(history: DataFrame, statement_id: str) -> int:
 
 
 def statement_id_of_version(history: DataFrame, version: int) -> str:
-    """The statement that committed ``version``, or the latest commit before it."""
-    committed = history.filter(F.col("_version") <= version)
-    row = committed.agg(F.max_by("_statement_id", "_version")).first()
+    """The statement that committed ``version``; a version that no row carries is an error."""
+    row = history.filter(F.col("_version") == version).agg(F.min("_statement_id")).first()
     if row is None or row[0] is None:
-        raise KeyError(f"no statement committed at or before version {version}")
+        raise KeyError(f"no statement committed version {version}")
     return row[0]
 
 
