@@ -8,8 +8,9 @@ the key can tell which value stood there.  A surrogate keeps the punctuation, ca
 length and check digit of its value; names keep gender and script.
 
 Two values never share a surrogate, and no surrogate equals a value found in the
-corpus: values that clash are derived again until every one has its own.  Only SQL
-functions run here, on the distinct values and on the texts that hold any.
+corpus: values that clash are derived again until every one has its own.  After a few
+attempts a surrogate grows by a digit each time, so a short format never runs out.
+Only SQL functions run here, on the distinct values and on the texts that hold any.
 """
 
 from __future__ import annotations
@@ -30,6 +31,10 @@ CREDENTIAL = (r"(?<![\p{L}\p{N}])AKIA[0-9A-Z]{16}(?![\p{L}\p{N}])"
               r"|(?<=(?i:password|passwd|secret|token|api_key|apikey)\s{0,2}[=:]\s{0,2}[\"']?)(?![\"'])[^\s\"'=:]{6,}+")
 DETECTED = "|".join((EMAIL, ADDRESS, CARD, PHONE, CREDENTIAL))
 
+# A credential that someone has already blotted out, such as ********, tells nothing.
+MASK = r"^([^\p{L}\p{N}])\1*$"
+SAME_LENGTH_ATTEMPTS = 8
+
 # Forms of address by the gender they tell.
 MALE = ("Mr", "Herr", "Herrn", "Monsieur", "Señor", "Sr", "господин", "κύριος")
 FEMALE = ("Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora", "Sra", "госпожа", "κυρία")
@@ -59,13 +64,24 @@ def _same_format(value: Column, attempt: int, secret: str, letters: int = 26) ->
     """Every digit and letter replaced by another of its kind, from the first ``letters``; all else stays."""
     def replaced(char: Column, place: Column) -> Column:
         new = _digit(value, place, 260 * letters, attempt, secret)
-        return (F.when(char.rlike("^[0-9]$"), (new % 10).cast("string"))
+        return (F.when(char.rlike(r"^\p{N}$"), (new % 10).cast("string"))
                 .when(char.rlike(r"^\p{Lu}$"), F.char(new % letters + 65))
                 .when(char.rlike(r"^\p{L}$"), F.char(new % letters + 97)).otherwise(char))
 
     return F.array_join(F.transform(F.split(value, ""), replaced), "")
 
 
+def _digits(value: Column, attempt: int, secret: str) -> Column:
+    """As many digits as the value has characters."""
+    return F.array_join(F.transform(F.split(value, ""), lambda _, place: _digit(value, place, 10, attempt, secret)), "")
+
+
+def _growth(value: Column, attempt: int, secret: str) -> Column:
+    """Digits that lengthen a surrogate, one more for every attempt after the first few."""
+    return F.concat(F.lit(""), *(_digit(value, -k, 10, attempt, secret).cast("string")
+                                 for k in range(1, attempt - SAME_LENGTH_ATTEMPTS + 2)))
+
+
 def _luhn_sum(digits: Column) -> Column:
     """Sum of a number's digits with every second one from the right doubled; divisible by ten for a valid card."""
     def weighted(digit: Column, place: Column) -> Column:
@@ -78,7 +94,7 @@ def _luhn_sum(digits: Column) -> Column:
 def _card(value: Column, attempt: int, secret: str) -> Column:
     """A number of the same layout and first digit whose last digit makes it valid."""
     mixed = F.concat(F.substring(value, 1, 1), _same_format(F.expr("substring(value, 2, length(value) - 2)"), attempt,
-                                                            secret))
+                                                            secret), _growth(value, attempt, secret))
     check = (10 - _luhn_sum(F.concat(F.regexp_replace(mixed, "[^0-9]", ""), F.lit("0"))) % 10) % 10
     return F.concat(mixed, check.cast("string"))
 
@@ -108,23 +124,27 @@ def surrogate(attempt: int, secret: str) -> Column:
     octets = F.array_join(F.array(*(_digit(value, k, 254, attempt, secret) + 1 for k in range(4))), ".")
     country = F.regexp_extract(value, r"^\+[0-9]{1,3}(?=[ .(-])", 0)
     number = F.expr(r"substring(value, length(regexp_extract(value, '^\\+[0-9]{1,3}(?=[ .(-])', 0)) + 1)")
-    return (F.when(kind == "email", F.concat(_same_format(F.substring_index(value, "@", 1), attempt, secret), F.lit("@"),
-                                             _same_format(name, 0, secret), F.lit("."), host))
-            .when(kind == "address", octets)
+    more = _growth(value, attempt, secret)
+    port = F.when(more != "", F.concat(F.lit(":"), more)).otherwise("")
+    return (F.when(kind == "email", F.concat(_same_format(F.substring_index(value, "@", 1), attempt, secret), more,
+                                             F.lit("@"), _same_format(name, 0, secret), F.lit("."), host))
+            .when(kind == "address", F.concat(octets, port))
             .when(kind == "card", _card(value, attempt, secret))
-            .when(kind == "phone", F.concat(country, _same_format(number, attempt, secret)))
-            .when(value.startswith("AKIA"), F.concat(F.lit("AKIA"), _same_format(F.substring(value, 5, 16), attempt, secret)))
-            .when(value.rlike("^(?:[0-9a-f]+|[0-9A-F]+)$"), _same_format(value, attempt, secret, letters=6))
-            .when(kind == "credential", _same_format(value, attempt, secret))
+            .when(kind == "phone", F.concat(country, _same_format(number, attempt, secret), more))
+            .when(value.startswith("AKIA"), F.concat(F.lit("AKIA"), _same_format(F.substring(value, 5, 16), attempt, secret),
+                                                     more))
+            .when(value.rlike("^(?:[0-9a-f]+|[0-9A-F]+)$"), F.concat(_same_format(value, attempt, secret, letters=6), more))
+            .when((kind == "credential") & ~value.rlike(r"[\p{L}\p{N}]"), F.concat(_digits(value, attempt, secret), more))
+            .when(kind == "credential", F.concat(_same_format(value, attempt, secret), more))
             .otherwise(_name(value, kind, attempt, secret)))
 
 
 def _kind(value: Column) -> Column:
-    """Type of a detected value; null for a long number that is no valid card."""
+    """Type of a detected value; null for a long number that is no valid card and for a mask."""
     digits = F.regexp_replace(value, "[^0-9]", "")
     return (F.when(value.rlike(f"^(?:{EMAIL})$"), "email").when(value.rlike(f"^(?:{ADDRESS})$"), "address")
             .when(value.rlike(f"^(?:{CARD})$"), F.when(_luhn_sum(digits) % 10 == 0, "card"))
-            .when(value.rlike(f"^(?:{PHONE})$"), "phone").otherwise("credential"))
+            .when(value.rlike(f"^(?:{PHONE})$"), "phone").when(~value.rlike(MASK), "credential"))
 
 
 def _names(text: Column) -> Column:
