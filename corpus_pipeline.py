@@ -1,7 +1,9 @@
 """From raw documents to token ids: filter, deduplicate, decontaminate, anonymise, encode.
 
 Each stage takes all documents that the stage before it kept and returns the columns of
-``documents``; the last returns token ids instead of texts.  ``run`` writes every stage
+``documents``; the last returns token ids instead of texts.  Document ids may be missing or
+repeated, so the first stage gives every row a ``row_key`` of its own, by which the stages
+decide what stays; the last leaves it out.  ``run`` writes every stage
 as Parquet in the shared folder and continues from the files, so a lost executor
 costs at most the stage in flight.
 """
@@ -23,23 +25,30 @@ from tidepool.sources.tables import read_table
 
 
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """Documents whose id is not among the rejected ones; documents without an id stay."""
-    return docs.join(rejected.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    """Documents whose row is not among the rejected ones."""
+    return docs.join(rejected.select("row_key"), "row_key", "left_anti").select(*docs.columns)
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents that pass the base rules and the decision list learned from ``labels``."""
-    return without(docs, judge_quality(docs, read_table(spark, sf_dir, "labels")).where("not kept"))
+    """Number the rows, and keep documents that pass the base rules and the decision list learned from ``labels``."""
+    folder = new_run_dir(spark, "numbered_documents")
+    docs.withColumn("row_key", F.monotonically_increasing_id()).write.parquet(folder)  # a number is final once written
+    docs = spark.read.parquet(folder)
+    judged = judge_quality(docs, read_table(spark, sf_dir, "labels"), carried=("row_key",))
+    return without(docs, judged.where("not kept"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near duplicates."""
-    return without(docs, near_duplicates(docs).where("not kept"))
+    """Keep one document of every group of near duplicates: the first with the smallest id, if any has an id."""
+    groups = near_duplicates(docs, key="row_key").join(docs.select("row_key", "doc_id"), "row_key")
+    first = groups.groupBy("component_id").agg(
+        F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key")).alias("first"))
+    return docs.join(first.select("first.row_key"), "row_key", "left_semi").select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents that take less than a twentieth of their words from ``benchmark``."""
-    return without(docs, benchmark_overlap(docs, read_table(spark, sf_dir, "benchmark")).where("contaminated"))
+    return without(docs, benchmark_overlap(docs, read_table(spark, sf_dir, "benchmark"), "row_key").where("contaminated"))
 
 
 def replace_private_values(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -78,6 +78,15 @@ def test_odd_rows_of_near_duplicates(odd_documents):
     assert near_duplicates(odd_documents.limit(0)).collect() == []
 
 
+def test_repeated_keys_of_near_duplicates(spark):
+    """Made up: a table loaded twice, and two texts under one key of which each has a copy elsewhere."""
+    first, second = (" ".join(f"{c}{i}" for i in range(30)) for c in "ab")
+    rows = [(1, first), (1, first), (5, first + " end"), (5, second), (7, second + " end"), (9, "alone"), (9, "alone")]
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.component_id, r.kept) for r in found) == [
+        (1, 1, False), (1, 1, True), (5, 1, False), (5, 5, True), (7, 5, False), (9, 9, False), (9, 9, True)]
+
+
 @pytest.fixture(scope="module")
 def words_of():
     return lambda text: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lowered(text))

@@ -111,8 +111,8 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             keys.append(np.array([shingles.sum(), again.sum()], np.uint64).tobytes())
             sketches.append(registers(shingles).tobytes() if len(shingles) else None)
         yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array(sizes, pa.int64()), pa.array(keys), pa.array(sketches, pa.binary())],
-            names=["id", "n", "same", "sketch"])
+            [batch.column(0), batch.column(1), pa.array(sizes, pa.int64()), pa.array(keys), pa.array(sketches, pa.binary())],
+            names=["key", "hash", "n", "same", "sketch"])
 
 
 def _shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -181,8 +181,10 @@ def near_duplicates(texts: DataFrame, percent: int = PERCENT, key: str = "doc_id
     A-Z count as a-z; words are what stands between white space.  A text of fewer
     than five words, but not none, is one shingle.  Null and empty texts are
     linked with nothing.  Returns a row per input row: key, n_shingles,
-    component_id (smallest linked key) and kept (true for that one).  A row
-    without a key is linked with nothing: its component_id is null and it is kept.
+    component_id (smallest linked key) and kept (true for one row with that key, also
+    where rows repeat it).  Different texts with the same key are compared each on
+    its own.  A row without a key is linked with nothing: its component_id is null and
+    it is kept.
     """
     spark = texts.sparkSession
     bound_arrow_batches(spark)
@@ -192,17 +194,20 @@ def near_duplicates(texts: DataFrame, percent: int = PERCENT, key: str = "doc_id
         frame.write.parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
-    texts = texts.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
-    sketches = saved(texts.mapInArrow(_sketch, "id long, n long, same binary, sketch binary"), "sketches")
-    classes = saved(sketches.where("n > 0 and id is not null").groupBy("same").agg(
-        F.min("id").alias("id"), F.any_value("n").alias("n"), F.any_value("sketch").alias("sketch")), "classes")
+    # Keys may repeat, so rows get a number of their own; key and hash find a row's text again.
+    texts = texts.select(F.col(key).cast("long").alias("key"), F.xxhash64(text).alias("hash"), F.col(text).alias("text"))
+    sketches = saved(texts.mapInArrow(_sketch, "key long, hash long, n long, same binary, sketch binary").withColumn(
+        "id", F.monotonically_increasing_id()), "sketches")
+    classes = saved(sketches.where("n > 0 and key is not null").groupBy("same").agg(
+        F.min(F.struct("key", "id", "hash")).alias("first"), F.any_value("n").alias("n"),
+        F.any_value("sketch").alias("sketch")).withColumn("id", F.col("first.id")), "classes")
 
     band = f"transform(sequence(0, {BANDS - 1}), k -> xxhash64(k, substring(sketch, k * {ROWS} + 1, {ROWS})))"
     buckets = classes.select("id", "n", F.explode(F.expr(band)).alias("bucket"))
     shared = buckets.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     members = saved(buckets.join(shared, "bucket"), "members")
-    met = members.select("id").distinct()
-    sources = saved(texts.join(met, "id").groupBy("id").agg(F.max("text").alias("text")), "texts")
+    met = classes.join(members.select("id").distinct(), "id").select("id", "first.key", "first.hash")
+    sources = saved(texts.join(met, ["key", "hash"]).groupBy("id").agg(F.max("text").alias("text")), "texts")
     sketch_of = classes.select("id", "n", "sketch")
 
     def confirmed(pairs: DataFrame, name: str) -> DataFrame:
@@ -231,12 +236,13 @@ def near_duplicates(texts: DataFrame, percent: int = PERCENT, key: str = "doc_id
     more = confirmed(_pairs_across_groups(shingles, unsettled, percent), "more_links")
     components = connected_components(links.union(more), f"{folder}/all")
 
-    by_class = classes.join(components.withColumnRenamed("node", "id"), "id", "left").select(
-        "same", F.coalesce("component", "id").alias("component"))
+    linked = classes.select("same", "id", "first").join(components.withColumnRenamed("node", "id"), "id", "left")
+    leads = linked.where("component is not null").groupBy("component").agg(F.min("first").alias("lead"))
+    by_class = linked.join(leads, "component", "left").select("same", F.coalesce("lead", "first").alias("lead"))
     return sketches.join(by_class, "same", "left").select(
-        F.col("id").alias(key), F.col("n").alias("n_shingles"),
-        F.when(F.col("id").isNotNull(), F.coalesce("component", "id")).alias("component_id"),
-        F.coalesce(F.col("id") == F.coalesce("component", "id"), F.lit(True)).alias("kept"))
+        F.col("key").alias(key), F.col("n").alias("n_shingles"),
+        F.when(F.col("key").isNotNull(), F.coalesce("lead.key", "key")).alias("component_id"),
+        (F.col("key").isNull() | F.col("lead").isNull() | (F.col("id") == F.col("lead.id"))).alias("kept"))
 
 
 def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

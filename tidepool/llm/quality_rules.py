@@ -173,8 +173,8 @@ def verdict(rules: list[Rule]) -> Column:
 
 
 def judge_quality(texts: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text",
-                  label: str = "quality") -> DataFrame:
-    """Statistics and verdict for every text.
+                  label: str = "quality", carried: tuple[str, ...] = ()) -> DataFrame:
+    """Statistics and verdict for every text, with the ``carried`` columns of its row.
 
     A text fails the base rules with fewer than 20 words, or if more than 30 % of its
     words stand in repeated runs of eight; others are kept unless a learned rule
@@ -183,7 +183,7 @@ def judge_quality(texts: DataFrame, labels: DataFrame, key: str = "doc_id", text
     """
     spark = texts.sparkSession
     folder = new_run_dir(spark, "quality_rules")
-    text_statistics(texts.select(key, text), text).withColumn(
+    text_statistics(texts.select(key, text, *carried), text).withColumn(
         "base_failed", F.expr("n_words < 20 or 100 * n_repeat_words > 30 * n_words")).write.parquet(f"{folder}/all")
     judged = spark.read.parquet(f"{folder}/all")
     judged.where("not base_failed").join(labels.select(key, label), key).write.parquet(f"{folder}/labelled")
