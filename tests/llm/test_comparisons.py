@@ -8,7 +8,7 @@ from collections import Counter
 import pytest
 
 from tidepool.llm.near_duplicates import document_near_duplicates, near_duplicates
-from tidepool.llm.phrase_index import benchmark_overlap, document_contamination
+from tidepool.llm.phrase_index import benchmark_overlap, build_index, document_contamination, search
 from tidepool.sources.tables import read_table
 
 
@@ -118,3 +118,42 @@ def test_odd_rows_of_overlap(spark, odd_documents):
     assert not any(r.n_hit for r in benchmark_overlap(odd_documents, items.limit(0)).collect())
     assert benchmark_overlap(odd_documents.limit(0), items).collect() == []
 
+
+def test_passages_with_words_inserted_or_moved(spark, tmp_path):
+    """Made up: texts and items of a few words each, and a passage of which one word moved and one is new."""
+    rng = random.Random(3)
+    texts = {k: [rng.choice("abcdefgh") for _ in range(rng.randrange(40))] for k in range(60)}
+    items = {k: [rng.choice("abcdefghi") for _ in range(rng.randrange(1, 7))] for k in range(12)}
+    width, within = 4, 6
+    expected = set()
+    for key, words in texts.items():
+        for item, passage in items.items():
+            ranges = []
+            for at in range(len(words)):
+                for k in range(max(1, len(passage) - width + 1)):
+                    wanted = set(passage[k:k + width])
+                    end = next((e for e in range(at + 1, min(at + within, len(words)) + 1) if wanted <= set(words[at:e])), None)
+                    if end and words[at] in wanted:
+                        ranges.append((at, end))
+            while ranges:
+                start, end = ranges.pop(0)
+                while ranges and ranges[0][0] < end:
+                    end = max(end, ranges.pop(0)[1])
+                expected.add((key, item, start, end))
+    frame = spark.createDataFrame([(k, " ".join(w)) for k, w in texts.items()], "doc_id long, text string").repartition(3)
+    sought = spark.createDataFrame([(k, " ".join(w)) for k, w in items.items()], "item_id long, text string")
+    index = build_index(frame, f"{tmp_path}/index")
+    hits = {(r.block, r.place): r.near for r in search(index, sought, f"{tmp_path}/hits", width, within=within).collect()}
+    found = [(text.key, n["item"], n["from"], n["to"]) for r in index.select("block", "texts").collect()
+             for place, text in enumerate(r.texts) for n in hits.get((r.block, place), [])]
+    assert len(found) == len(expected) > 100 and set(found) == expected
+
+    short = spark.createDataFrame([(1, "one two"), (2, " ".join(f"w{i}" for i in range(20)))], "item_id long, text string")
+    row, = benchmark_overlap(spark.createDataFrame([(1, "w3 w1 one two w2")], "doc_id long, text string"), short).collect()
+    assert (row.n_hit, row["items"]) == (2, [1])  # also beside an item of more words
+
+    passage = [f"w{i}" for i in range(13)]
+    changed = ["before", *passage[1:6], "new", passage[0], *passage[6:], "after"]
+    row, = benchmark_overlap(spark.createDataFrame([(1, " ".join(changed))], "doc_id long, text string"),
+                             spark.createDataFrame([(7, " ".join(passage))], "item_id long, text string"), within=15).collect()
+    assert [tuple(n) for n in row.near] == [(7, 1, 15)] and not row.contaminated and row["items"] == []
