@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 # Control strings of common chat templates; a text that holds one gets it broken by a backslash.
 CONTROL = ("<|", "<s>", "</s>", "<<SYS>>", "<</SYS>>", "[INST]", "[/INST]", "<start_of_turn>", "<end_of_turn>")
+# Characters up to which a record is parsed as it is, and up to which one without its texts surely can be.
+LARGE_RECORD, LARGEST_FRAME = 10_000_000, 100_000_000
 # Other names under which data sets store the usual roles.
 ROLE_NAMES = {"human": "user", "prompter": "user", "gpt": "assistant", "bot": "assistant", "model": "assistant",
               "chatgpt": "assistant"}
@@ -66,9 +68,23 @@ LAYOUTS = (
 )
 
 
+def _without_texts(record: Column) -> Column:
+    """A JSON record with its string values emptied; null or still invalid if it was no valid JSON."""
+    marked = F.regexp_replace(record, r'\\["\\]', "\x7F")  # now every quote starts or ends a string
+    emptied = F.regexp_replace(marked, r'("[^"]*+"\s*+:)|(")[^"\x00-\x1F]*+(")|("[^"]*+")', "$1$2$3$4")
+    return F.when(~marked.rlike(r"\\(?![bfnrt/]|u[0-9A-Fa-f]{4})"), emptied)
+
+
 def schema_fingerprint(record: Column) -> Column:
-    """Hash of the nested field paths of a JSON record, whatever its values; null for invalid JSON."""
-    schema = F.schema_of_variant(F.try_parse_json(record))
+    """Hash of the nested field paths of a JSON record, whatever its values; null for invalid JSON.
+
+    Spark parses neither very long strings nor very large records as variants, so
+    large records are parsed without their texts.  One that is too large even so is an error.
+    """
+    emptied = _without_texts(record)
+    too_large = F.when(F.length(emptied) > LARGEST_FRAME, F.raise_error(F.lit("a chat record has too many fields to parse")))
+    schema = F.when(F.length(record) <= LARGE_RECORD, F.schema_of_variant(F.try_parse_json(record))).otherwise(
+        F.coalesce(F.schema_of_variant(F.try_parse_json(emptied)), too_large.cast("string")))
     return F.xxhash64(F.regexp_replace(schema, r": (?!OBJECT<|ARRAY<)[A-Z_]+(\([0-9,]+\))?", ""))
 
 
@@ -83,7 +99,8 @@ def canonical_turns(records: DataFrame, record: str = "record", layouts: tuple[L
         found = F.col("_fingerprint") == F.xxhash64(F.lit(known.paths))
         layout = F.when(found, F.lit(known.name)).otherwise(layout)
         turns = F.when(found, F.expr(
-            f"transform(array(from_json(`{record}`, '{known.schema}')), r -> {known.turns})[0]")).otherwise(turns)
+            f"transform(array(from_json(`{record}`, '{known.schema}', map('maxStringLen', '{(1 << 31) - 1}'))), "
+            f"r -> {known.turns})[0]")).otherwise(turns)
     names = F.create_map(*(F.lit(x) for pair in ROLE_NAMES.items() for x in pair))
     same_names = F.transform("turns", lambda t: F.struct(
         F.coalesce(F.element_at(names, t["role"]), t["role"], F.lit("")).alias("role"),
