@@ -4,8 +4,9 @@ The statistics of every text come from SQL functions in one pass.  The list is
 learned by sequential covering: a rule for low quality grows by the threshold
 condition with the best information gain on two thirds of the labelled rows, is pruned
 back on the remaining third, and the rows it covers are set aside for the next rule.
-Each step reads one small histogram that Spark aggregates over all labelled rows, so
-learning takes any number of them.  The result is an ordered list of readable
+Each step takes new thresholds from the rows still inside the rule, so that rare kinds
+are told apart too, and reads one small histogram that Spark aggregates over them;
+learning takes any number of labelled rows.  The result is an ordered list of readable
 conditions and becomes one Spark conditional expression.
 """
 
@@ -31,13 +32,14 @@ FEATURES = {
     "symbols_per_word": "n_symbols / n_words",
     "repeated_share": "n_repeat_words / n_words",
     "repeated_lines_per_word": "n_dup_lines / n_words",
+    "stuttered_share": "n_stuttered / n_words",
 }
 
 
 def text_statistics(texts: DataFrame, text: str = "text") -> DataFrame:
-    """Add n_words, word_chars, n_symbols, n_dup_lines and n_repeat_words, and drop the text.
+    """Add n_words, word_chars, n_symbols, n_dup_lines, n_stuttered and n_repeat_words, and drop the text.
 
-    A null text counts as an empty one.
+    A stuttered word equals the one before it.  A null text counts as an empty one.
     """
     plain = texts.withColumn(text, F.coalesce(F.col(text), F.lit("")))
     words = plain.withColumn("_words", F.filter(F.split(text, r"[\x20\x09-\x0D]+"), lambda w: w != ""))
@@ -49,6 +51,7 @@ def text_statistics(texts: DataFrame, text: str = "text") -> DataFrame:
         "word_chars": F.length(F.array_join("_words", "")).cast("long")}).drop(text, "_words")
     windows = counted.withColumns({
         "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
+        "n_stuttered": F.size(F.expr("filter(_hashes, (h, i) -> h = get(_hashes, i - 1))")).cast("long"),
         "_windows": F.when(F.col("n_words") > REPEAT_WORDS, F.expr(
             f"transform(sequence(1, size(_hashes) - {REPEAT_WORDS - 1}), i -> xxhash64(slice(_hashes, i, {REPEAT_WORDS})))"))
     }).drop("_lines", "_hashes")
@@ -93,34 +96,42 @@ def learn_decision_list(labelled: DataFrame, label: str = "quality", key: str =
 
     Rows without a label are ignored.  A rule counts only if at least
     ``min_precision`` of the held-back rows it covers are really of low quality, so
-    that good texts are left alone; learning ends with the first that fails.
+    that good texts are left alone.  The rows of one that fails are set aside as well;
+    learning ends when too few rows of low quality are left for another rule.
     """
     values = [F.expr(e).cast("double").alias(n) for n, e in FEATURES.items()]
     rows = labelled.where(F.col(label).isin(0, 1) & (F.col("n_words") > 0)).withColumn(
         "grow", F.pmod(F.xxhash64(F.lit("fold"), F.col(key)), F.lit(3)) > 0)
-    cuts = rows.select(*values).agg(*(F.percentile_approx(
-        n, [k / BINS for k in range(1, BINS)], 10_000).alias(n) for n in FEATURES)).first()
-    cuts = {n: sorted(set(cuts[n] or [])) for n in FEATURES}
-    bins = F.explode(F.array(*(F.struct(
-        F.lit(n).alias("feature"), F.expr(f"size(filter(array({', '.join(f'{c!r}D' for c in cuts[n])}), "
-                                          f"c -> {FEATURES[n]} > c))").alias("bin")) for n in FEATURES if cuts[n])))
     rules: list[Rule] = []
-    while any(cuts.values()):
-        left = reduce(lambda frame, r: frame.where(~holds(r)), rules, rows)
+    tried: list[Rule] = []
+    while True:
+        left = reduce(lambda frame, r: frame.where(~holds(r)), tried, rows)
+        if left.where(~F.col("grow") & (F.col(label) == 0)).count() < min_precision * min_rows:
+            return rules
         rule: Rule = ()
         while len(rule) < max_conditions:
             inside = reduce(lambda frame, c: frame.where(c.column()), rule, left.where("grow"))
-            counts = inside.select(bins.alias("at"), F.col(label).alias("label")).groupBy(
-                "at.feature", "at.bin", "label").count().collect()
-            best = _best_condition(counts, cuts)
+            found = inside.select(*values).agg(*(F.percentile_approx(
+                n, [k / BINS for k in range(1, BINS)], 10_000).alias(n) for n in FEATURES)).first()
+            cuts = {n: sorted(set(found[n])) for n in FEATURES if found[n]}
+            best = _best_condition(_histogram(inside, cuts, label), cuts) if cuts else None
             if best is None:
                 break
             rule += (best,)
-        rule = _pruned(left.where("not grow"), rule, label, min_precision, min_rows)
         if not rule:
-            break
-        rules.append(_centred(left, rule))
-    return rules
+            return rules
+        good = _pruned(left.where("not grow"), rule, label, min_precision, min_rows)
+        if good:
+            rules.append(_centred(left, good))
+        tried.append(rules[-1] if good else rule)
+
+
+def _histogram(rows: DataFrame, cuts: dict[str, list[float]], label: str) -> list:
+    """Rows by feature, label and the number of thresholds that the feature's value exceeds."""
+    bins = F.explode(F.array(*(F.struct(
+        F.lit(n).alias("feature"), F.expr(f"size(filter(array({', '.join(f'{c!r}D' for c in cuts[n])}), "
+                                          f"c -> {FEATURES[n]} > c))").alias("bin")) for n in cuts)))
+    return rows.select(bins.alias("at"), F.col(label).alias("label")).groupBy("at.feature", "at.bin", "label").count().collect()
 
 
 def _centred(rows: DataFrame, rule: Rule) -> Rule:
