@@ -88,7 +88,7 @@ _powers: dict[str, np.ndarray] = {}
 
 def _power_table(n: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the hash base and of its inverse for positions below n; kept for slices of the usual size."""
-    if n > len(_powers.get("up", ())):
+    if n >= len(_powers.get("up", ())):
         size = max(n, SLICE_BYTES) + 1
         up, down = np.full(size, _BASE), np.full(size, _BASE_INVERSE)
         up[0] = down[0] = 1
