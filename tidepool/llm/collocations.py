@@ -31,8 +31,9 @@ MAX_WORDS = 4
 MIN_COUNT = 30
 SHARDS = 10
 SHARD_SUPPORT = -(-MIN_COUNT // SHARDS)
-RANGE_BYTES = 24 << 20  # text of one shard behind one hash range
+RANGE_BYTES = 12 << 20  # text of one shard behind one hash range
 FILTER_BITS = 27
+HASH_BYTES = 5
 PHRASES_AT_ONCE = 4_000_000
 PHRASES_PER_ROW = 1 << 16
 ROWS_PER_BATCH = 64
@@ -87,6 +88,11 @@ class _Phrases:
             self.by_length.append((first, phrase[first]))
 
 
+def _leading_bytes(hashes: np.ndarray) -> bytes:
+    """The high bytes of each hash; phrases that then look alike can only add candidates."""
+    return hashes.astype(">u8").view(np.uint8).reshape(-1, 8)[:, :HASH_BYTES].tobytes()
+
+
 def _mine(ranges: int):
     """Phrase hashes of each task's texts, packed by hash range; each task's texts belong to one shard.
 
@@ -103,7 +109,7 @@ def _mine(ranges: int):
         shard = TaskContext.get().partitionId() % SHARDS
         return pa.RecordBatch.from_arrays(
             [pa.array([shard] * len(parts), pa.int32()), pa.array([k for k, _ in parts], pa.int32()),
-             pa.array([part.tobytes() for _, part in parts], pa.binary())], names=["shard", "range", "hashes"])
+             pa.array([_leading_bytes(part) for _, part in parts], pa.binary())], names=["shard", "range", "hashes"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = []
@@ -120,7 +126,11 @@ def _mine(ranges: int):
 
 def _frequent_places(mined: pa.Table) -> pa.Table:
     """Places in the bit table of the phrases that are frequent within one shard, for one hash range of it."""
-    hashes = np.sort(np.frombuffer(b"".join(mined["hashes"].to_pylist()), np.uint64))
+    packed = np.frombuffer(b"".join(mined["hashes"].to_pylist()), np.uint8).reshape(-1, HASH_BYTES)
+    hashes = np.zeros((len(packed), 8), np.uint8)
+    hashes[:, 8 - HASH_BYTES:] = packed[:, ::-1]
+    hashes = hashes.view(np.uint64).ravel()
+    hashes.sort()
     last = SHARD_SUPPORT - 1
     places = hashes[last:][hashes[last:] == hashes[:len(hashes) - last]] >> np.uint64(64 - FILTER_BITS)
     return pa.table({"place": np.unique(places).astype(np.int64)})
