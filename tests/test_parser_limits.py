@@ -17,6 +17,12 @@ def test_long_quoted_field(spark):
     assert len(fields) == 3 and len(fields[1]) == 200_005
 
 
+def test_field_of_many_doubled_quotes(spark):
+    line = '1,"' + '""' * 200_000 + '",2'
+    fields = spark.createDataFrame([(line,)], "line string").select(stage.split_fields(F.col("line")).alias("f"))
+    assert fields.select(F.size("f"), F.length(stage.unquote(F.col("f")[1]))).first() == (3, 200_000)
+
+
 def test_empty_xml_element_is_one_record(spark):
     content = '<ROWSET><ROW id="1"/><ROW id="2"><EMPNO>7</EMPNO></ROW><ROW/></ROWSET>'
     files = spark.createDataFrame([("a.xml", content)], "file_name string, content string")

@@ -5,7 +5,7 @@ A history holds one row per key and version: key, payload, an operation
 at a version is, per key, the change with the greatest version not above it,
 present unless that change is a delete.
 
-Every function here reads the history once and groups it by key.  Several
+Every function here groups the history by key.  Several
 states (before and after a range, past and current) are picked in the same
 aggregation with conditional ``max_by``, which combines map-side, so even a
 key with a very long history is reduced before the shuffle.
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tidepool.session import bounded_broadcast
 
+MAX_BROADCAST_KEYS = 1_000_000
 INSERT = "INSERT"
 DELETE = "DELETE"
 
@@ -72,12 +73,15 @@ def net_changes(history: DataFrame, key: str, payload: Sequence[str], from_versi
     Absent then present gives an INSERT; present then absent a DELETE with
     the old values; a changed payload a DELETE and INSERT pair flagged
     ``is_update``.  Keys whose state ends where it started give nothing.
+
+    The keys changed in the range are found first, so only their history is
+    grouped, and it alone is shuffled if they are few enough to broadcast.
     """
     version = F.col(version_col)
-    rows = history.filter(version <= to_version)
+    changed = history.filter((version > from_version) & (version <= to_version)).select(key).distinct()
+    rows = history.filter(version <= to_version).join(bounded_broadcast(changed, MAX_BROADCAST_KEYS), key, "left_semi")
     states = pick_states(rows, key, payload, {"_before": version <= from_version, "_after": None},
                          version_col=version_col, op_col=op_col)
-    touched = states.filter(F.col("_last_version") > from_version)
     before, after = F.col("_before"), F.col("_after")
     was, now = is_present(before), is_present(after)
     update = was & now & payload_differs(before, after, payload)
@@ -90,7 +94,7 @@ def net_changes(history: DataFrame, key: str, payload: Sequence[str], from_versi
     events = (F.when(~was & now, F.array(image(after, INSERT, F.lit(False))))
               .when(was & ~now, F.array(image(before, DELETE, F.lit(False))))
               .when(update, F.array(image(before, DELETE, F.lit(True)), image(after, INSERT, F.lit(True)))))
-    return (touched.select(key, F.explode(events).alias("_e"))
+    return (states.select(key, F.explode(events).alias("_e"))
             .select(key, *[F.col(f"_e.{c}").alias(c) for c in payload], "_e.action", "_e.is_update"))
 
 
@@ -117,7 +121,7 @@ def snapshot_diff(old: DataFrame, new: DataFrame, key: str, payload: Sequence[st
 
 
 def apply_net_changes(target: DataFrame, changes: DataFrame, key: str, payload: Sequence[str],
-                      max_broadcast_keys: int = 1_000_000) -> DataFrame:
+                      max_broadcast_keys: int = MAX_BROADCAST_KEYS) -> DataFrame:
     """Three-way merge of a net change feed into a target state.
 
     Every key named by the feed leaves the target; the INSERT images (plain

@@ -8,12 +8,16 @@ of the clustering column, letting Parquet min/max statistics skip files.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidepool.operators.sequence import running_sums
 
+RANK_RANGES = 64
+
 
 def cluster_by(df: DataFrame, column: str, path: str, rows_per_file: int = 1_000_000,
                min_files: int | None = None) -> DataFrame:
@@ -46,6 +50,59 @@ def cluster_by(df: DataFrame, column: str, path: str, rows_per_file: int = 1_000
     return spark.read.parquet(path)
 
 
+def rank_bucket(value: Column, bounds: Sequence) -> Column:
+    """Place of ``value`` among the ascending ``bounds``, spread over ``RANK_RANGES`` numbers; 0 for NULL."""
+    def search(low: int, high: int) -> Column:
+        if low == high:
+            return F.lit(low * (RANK_RANGES - 1) // max(len(bounds), 1))
+        middle = (low + high) // 2
+        return F.when(value > F.lit(bounds[middle]), search(middle + 1, high)).otherwise(search(low, middle))
+
+    return search(0, len(bounds))
+
+
+def cluster_by_columns(df: DataFrame, columns: Sequence[str], path: str, rows_per_file: int = 1_000_000,
+                       min_files: int = 64, sample_rows: int = 20_000) -> DataFrame:
+    """Rewrite ``df`` at ``path`` so that a filter on any one of ``columns`` skips most files.
+
+    Every column is divided into up to 64 ranges of about equally many rows,
+    with bounds from a sample of about ``sample_rows`` rows; a value that
+    fills several ranges has one of its own.  The files follow a Z-order
+    curve through the ranges, so each covers a small part of every column.
+    The bounds affect the layout only.  NULL counts as the lowest value.
+    """
+    rows = df.count()
+    sample = df.select(*columns).sample(min(1.0, sample_rows / max(rows, 1)), seed=1).collect()
+    buckets = []
+    for i, column in enumerate(columns):
+        values = sorted(row[i] for row in sample if row[i] is not None)
+        bounds = sorted({values[len(values) * k // RANK_RANGES] for k in range(1, RANK_RANGES)}) if values else []
+        buckets.append(rank_bucket(F.col(column), bounds))
+    bits = [F.shiftleft(F.getbit(bucket, F.lit(bit)).cast("long"), bit * len(columns) + i)
+            for bit in range((RANK_RANGES - 1).bit_length()) for i, bucket in enumerate(F.col(f"_rank_{i}") for i in range(len(columns)))]
+    ranked = df.withColumns({f"_rank_{i}": bucket for i, bucket in enumerate(buckets)})
+    curve = ranked.withColumn("_curve", reduce(Column.__add__, bits)).drop(*[f"_rank_{i}" for i in range(len(columns))])
+    order = ["_curve", *columns]
+    (curve.repartitionByRange(max(min_files, math.ceil(rows / rows_per_file)), *order).sortWithinPartitions(*order)
+     .drop("_curve").write.parquet(path))
+    return df.sparkSession.read.parquet(path)
+
+
+def skipped_share(table: DataFrame, column: str) -> float:
+    """Share of the files that a filter on one value of ``column`` skips by min and max, averaged over its values.
+
+    Counts the values within each file's range from running sums, so no value is paired with a file.
+    """
+    ranges = file_ranges(table, column)
+    files = table.select(F.col("_metadata.file_path")).distinct().count()
+    starts = ranges.groupBy(F.col("lo").alias("v")).agg(F.count("*").alias("s"))
+    ends = ranges.groupBy(F.col("hi").alias("v")).agg(F.count("*").alias("e"))
+    values = table.select(F.col(column).alias("v")).where("v IS NOT NULL").distinct()
+    held = running_sums(values.join(starts, "v", "left").join(ends, "v", "left").na.fill(0, ["s", "e"]), "v", ["s", "e"])
+    touched = held.agg(F.avg(F.col("s_cum") - F.col("e_cum") + F.col("e"))).first()[0]
+    return 1 - touched / files if files and touched is not None else 0.0
+
+
 def file_ranges(table: DataFrame, column: str) -> DataFrame:
     """Min and max of ``column`` per data file; files without a value are left out."""
     c = F.col(column)

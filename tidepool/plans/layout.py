@@ -19,6 +19,13 @@ def orders_clustered_by_date(spark: SparkSession, tables_dir: str, rows_per_file
     return layout.cluster_by(read_table(spark, tables_dir, "shop_orders"), "order_date", path, rows_per_file)
 
 
+def orders_clustered_by_date_and_customer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rewrite the orders so that a filter on order date or on customer alone skips most files; names each row's file."""
+    path = os.path.join(new_run_dir(spark, "cluster_orders_by_two"), "shop_orders")
+    written = layout.cluster_by_columns(read_table(spark, tables_dir, "shop_orders"), ["order_date", "customer_id"], path)
+    return written.select("*", "_metadata.file_name")
+
+
 def order_file_clustering(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Audit order-date clustering of orders written one file per load month."""
     orders = read_table(spark, tables_dir, "shop_orders")

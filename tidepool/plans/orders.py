@@ -14,11 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.functions import dates
-from tidepool.operators import dml
 from tidepool.operators.models import as_view, write_table
 from tidepool.operators.scd import scd2_by_timestamp
+from tidepool.operators.stored import StoredTable
 from tidepool.operators.versions import latest_per_key
-from tidepool.session import bounded_broadcast, new_run_dir
+from tidepool.session import new_run_dir
 from tidepool.sources.tables import read_table
 
 ORDER_COLUMNS = ["order_id", "customer_id", "order_date", "status", "updated_at"]
@@ -44,16 +44,14 @@ def upsert_new_orders(spark: SparkSession, tables_dir: str,
     """Merge orders loaded since ``split`` into the target built from earlier loads.
 
     Matched orders take the source row only when it is newer; unmatched ones
-    are inserted.  The target and the merged result are both written.
+    are inserted.  The merge rewrites only the files that hold updated orders.
     """
-    run = new_run_dir(spark, "orders_upsert")
     orders = _orders(spark, tables_dir)
-    target = write_table(_latest(orders.filter(F.col("_loaded_at") < dates.wall_time(split))),
-                         os.path.join(run, "target/v=1"))
+    table = StoredTable.create(_latest(orders.filter(F.col("_loaded_at") < dates.wall_time(split))),
+                               new_run_dir(spark, "orders_upsert"), ["order_id"])
     source = _latest(orders.filter(F.col("_loaded_at") >= dates.wall_time(split)))
-    merged = dml.merge_upsert(target, source, ["order_id"],
-                              update_when=F.col("s.updated_at") > F.col("t.updated_at"))
-    return write_table(merged, os.path.join(run, "target/v=2"))
+    table.merge(source, update_when=F.col("s.updated_at") > F.col("t.updated_at"))
+    return table.read()
 
 
 UPSERT_NEW_ORDERS_SQL = f"""
@@ -72,6 +70,37 @@ SELECT CASE WHEN take_s THEN s_id ELSE t_id END AS order_id,
 """
 
 
+def merge_order_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge the feed of order changes into the orders: cancelled orders go, newer versions replace, unknown ones come.
+
+    Returns every order of both sides with what happened to it and its values after the
+    merge, for a deleted order those before.  ``merge_report`` on the result counts the
+    inserted, updated and deleted rows.
+    """
+    table = StoredTable.create(_latest(_orders(spark, tables_dir)),
+                               new_run_dir(spark, "orders_merge"), ["order_id"])
+    report = table.merge(_latest(read_table(spark, tables_dir, "order_updates")),
+                         update_when=F.col("s.updated_at") > F.col("t.updated_at"),
+                         delete_when=F.col("s.status") == "cancelled")
+    changes = table.changes(report.version)
+    deleted = table.read(1).join(changes.where("action = 'deleted'"), "order_id")
+    present = table.read().join(changes, "order_id", "left").withColumn("action", F.coalesce("action", F.lit("kept")))
+    result = present.unionByName(deleted).select("order_id", "action", *ORDER_COLUMNS[1:])
+    result.merge_report = report
+    return result
+
+
+MERGE_ORDER_UPDATES_SQL = f"""
+WITH t AS ({_latest_sql()}), s AS ({_latest_sql().replace("shop_orders", "order_updates")}),
+j AS (SELECT t, s, CASE WHEN t.order_id IS NULL THEN 'inserted' WHEN s.order_id IS NULL THEN 'kept'
+                        WHEN s.status = 'cancelled' THEN 'deleted' WHEN s.updated_at > t.updated_at THEN 'updated'
+                        ELSE 'kept' END AS action
+      FROM t FULL OUTER JOIN s ON t.order_id = s.order_id),
+r AS (SELECT action, CASE WHEN action IN ('inserted', 'updated') THEN s ELSE t END AS o FROM j)
+SELECT o.order_id, action, o.customer_id, o.order_date, o.status, o.updated_at FROM r
+"""
+
+
 def incremental_orders_model(spark: SparkSession, tables_dir: str,
                              first_run_loaded_before: dt.datetime = dt.datetime(2024, 1, 1),
                              lookback: dt.timedelta | None = None) -> DataFrame:
@@ -79,21 +108,17 @@ def incremental_orders_model(spark: SparkSession, tables_dir: str,
 
     Run 2 takes rows whose ``updated_at`` is greater than the target's
     maximum (minus an optional ``lookback``), keeps the newest per order and
-    swaps those keys in; rows of other keys are carried over unchanged.
+    swaps those keys in; files without any of these keys stay as they are.
     Late rows at or below the mark are missed unless a lookback is given.
     """
-    run = new_run_dir(spark, "orders_incremental")
     orders = _orders(spark, tables_dir)
-    target = write_table(_latest(orders.filter(F.col("_loaded_at") < dates.wall_time(first_run_loaded_before))),
-                         os.path.join(run, "v=1"))
-    mark = target.agg(F.max("updated_at")).first()[0]
+    table = StoredTable.create(_latest(orders.filter(F.col("_loaded_at") < dates.wall_time(first_run_loaded_before))),
+                               new_run_dir(spark, "orders_incremental"), ["order_id"])
+    mark = table.read().agg(F.max("updated_at")).first()[0]
     if lookback is not None and mark is not None:
         mark = mark - lookback
-    fresh = orders if mark is None else orders.filter(F.col("updated_at") > dates.wall_time(mark))
-    delta = write_table(_latest(fresh), os.path.join(run, "delta"))
-    changed_keys = bounded_broadcast(delta.select("order_id"), 1_000_000)
-    kept = target.join(changed_keys, "order_id", "left_anti")
-    return write_table(kept.unionByName(delta), os.path.join(run, "v=2"))
+    table.merge(_latest(orders if mark is None else orders.filter(F.col("updated_at") > dates.wall_time(mark))))
+    return table.read()
 
 
 INCREMENTAL_ORDERS_SQL = f"""

@@ -110,7 +110,8 @@ def _field_pattern(delimiter: str) -> str:
     d = re.escape(delimiter)
     # A field starts after the line start or a delimiter; it is either a quoted
     # token (doubled quotes inside, blanks around) or a run of non-delimiters.
-    return f'(?<=^|{d})(\\s*"[^"]*(?:""[^"]*)*"\\s*(?={d}|$)|[^{d}]*)'
+    # Possessive quantifiers never step back, so any number of doubled quotes fits the stack.
+    return f'(?<=^|{d})(\\s*"[^"]*+(?:""[^"]*+)*+"\\s*(?={d}|$)|[^{d}]*)'
 
 
 def split_fields(line: Column, delimiter: str = ",") -> Column:
