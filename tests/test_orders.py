@@ -8,6 +8,8 @@ from tidepool.plans import orders
 CASES = [
     (orders.upsert_new_orders, orders.UPSERT_NEW_ORDERS_SQL),
     (orders.incremental_orders_model, orders.INCREMENTAL_ORDERS_SQL),
+    (orders.merge_order_updates, orders.MERGE_ORDER_UPDATES_SQL),
+    (orders.late_order_counts, orders.LATE_ORDER_COUNTS_SQL),
     (orders.layered_models, orders.LAYERED_MODELS_SQL),
     (orders.delete_old_returns, orders.DELETE_OLD_RETURNS_SQL),
     (orders.completed_orders_table, orders.COMPLETED_ORDERS_SQL),

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from tidepool.operators.loading import ColumnSpec, LoadTarget, parse_delimited, record_schema
 from tidepool.sources.stage import read_stage_folder
 from tidepool.streaming.changes import ChangeFeedMerge
-from tidepool.streaming.ingest import StagedFileIngest, ingest_status
+from tidepool.streaming.ingest import StagedFileIngest, folder_arrivals, ingest_status
+from tidepool.streaming.lateness import LateRowLog
 from tidepool.streaming.summary import DistinctCountSummary
 
 COLUMNS = [ColumnSpec("id", "bigint"), ColumnSpec("name", "string", 8)]
@@ -29,8 +30,9 @@ def test_pipe_loads_each_name_once_across_restarts_and_replays(spark, tmp_path):
     def parse(files):
         return parse_delimited(files, COLUMNS)
 
-    pipe = StagedFileIngest(spark, stage, target, parse, str(tmp_path / "ck"), str(tmp_path / "w"), "people_pipe",
-                            "csv", glob="*.csv", on_error="skip_file", max_files_per_batch=1)
+    os.makedirs(stage)
+    pipe = StagedFileIngest(folder_arrivals(spark, stage, "csv", "*.csv", max_files_per_batch=1), target, parse,
+                            str(tmp_path / "ck"), str(tmp_path / "w"), "people_pipe", on_error="skip_file")
     put(stage, "a/one.csv", "ID,NAME\n1,ann\n2,bob\n", dt.datetime(2024, 1, 1, 8))
     put(stage, "a/bad.csv", "ID,NAME\n3,cy\nx,dee\n", dt.datetime(2024, 1, 1, 9))
     pipe.run_available()
@@ -41,8 +43,7 @@ def test_pipe_loads_each_name_once_across_restarts_and_replays(spark, tmp_path):
     assert rows == [("a/one.csv", 1), ("a/one.csv", 2), ("b/two.csv", 4)]
     assert {r.file_modified for r in target.rows().collect() if r.file_name == "b/two.csv"} == {dt.datetime(2024, 1, 3)}
     listing = read_stage_folder(spark, stage, "csv", "*.csv")
-    replay = spark.read.option("recursiveFileLookup", "true").text(stage, wholetext=True).select("value", "_metadata")
-    pipe._load_batch(replay, 0)
+    pipe._load_batch(listing, 0)
     assert target.rows().count() == 3
     status = {r.file_name: r.status for r in ingest_status(listing, target.ledger(), "people_pipe").collect()}
     assert status == {"a/one.csv": "LOADED", "a/bad.csv": "LOAD_FAILED", "b/two.csv": "LOADED"}
@@ -50,6 +51,37 @@ def test_pipe_loads_each_name_once_across_restarts_and_replays(spark, tmp_path):
     assert target.ledger().filter(F.col("pipe_name") == "people_pipe").count() == 3
 
 
+def test_pipe_over_a_growing_stage_table(spark, tmp_path):
+    """The first delivery of a name counts, also within one batch, and an empty file gets its ledger row."""
+    stage, schema = str(tmp_path / "stage"), "file_name string, file_format string, last_modified timestamp_ntz, content string"
+    target = LoadTarget(spark, str(tmp_path / "t"), record_schema(COLUMNS, LINEAGE), "people")
+    waves = [[("a.csv", "csv", dt.datetime(2024, 1, 2), "ID,NAME\n2,late\n"), ("a.csv", "csv", dt.datetime(2024, 1, 1), "ID,NAME\n1,ann\n")],
+             [("a.csv", "csv", dt.datetime(2024, 1, 3), "ID,NAME\n3,cy\n"), ("empty.csv", "csv", dt.datetime(2024, 1, 3), "")]]
+    for wave in waves:
+        spark.createDataFrame(wave, schema).write.mode("append").parquet(stage)
+        arrivals = spark.readStream.schema(schema).parquet(stage)
+        StagedFileIngest(arrivals, target, lambda files: parse_delimited(files, COLUMNS), str(tmp_path / "ck"),
+                         str(tmp_path / "w"), "people_pipe").run_available()
+    assert [(r.file_name, r.id) for r in target.rows().collect()] == [("a.csv", 1)]
+    status = ingest_status(spark.read.parquet(stage), target.ledger(), "people_pipe").collect()
+    assert {r.file_name: r.status for r in status} == {"a.csv": "LOADED", "empty.csv": "LOADED"}
+
+
+def test_late_rows_count_once_across_restarts(spark, tmp_path):
+    source, schema = str(tmp_path / "orders"), "id long, changed timestamp_ntz, loaded timestamp_ntz"
+    start, day = dt.datetime(2024, 1, 1), dt.timedelta(days=1)
+    waves = [[(1, start, start + day), (2, start, start + day + dt.timedelta(seconds=1)), (1, start, start + day)],
+             [(2, start, start + day + dt.timedelta(seconds=1)), (2, start + day, start + day), (3, None, start)]]
+    for wave in waves:
+        spark.createDataFrame(wave, schema).write.mode("append").parquet(source)
+        log = LateRowLog(spark, spark.readStream.schema(schema).parquet(source), ["id", "changed"], "changed", "loaded",
+                         str(tmp_path / "t"), str(tmp_path / "ck"))
+        log.start(available_now=True).awaitTermination()
+    rows = sorted((r.id, r.changed == start, r.is_late) for r in log.rows().collect())
+    assert rows == [(1, True, False), (2, False, False), (2, True, True), (3, False, False)]
+    assert "rocksdb" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass").lower()
+
+
 def test_change_merge_ignores_older_and_remembers_deletes(spark, tmp_path):
     schema = "cust_id long, cust_name string, city string, email string, _op string, _version long"
     source = str(tmp_path / "src")

@@ -19,7 +19,8 @@ from tidepool.operators.scd import scd2_by_timestamp
 from tidepool.operators.stored import StoredTable
 from tidepool.operators.versions import latest_per_key
 from tidepool.session import new_run_dir
-from tidepool.sources.tables import read_table
+from tidepool.sources.tables import read_table, stream_table
+from tidepool.streaming.lateness import LateRowLog
 
 ORDER_COLUMNS = ["order_id", "customer_id", "order_date", "status", "updated_at"]
 
@@ -101,6 +102,26 @@ SELECT o.order_id, action, o.customer_id, o.order_date, o.status, o.updated_at F
 """
 
 
+def late_order_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order rows loaded per day, and how many of them arrived more than a day after their update.
+
+    The orders are read as a stream into a table that flags late rows.
+    """
+    run = new_run_dir(spark, "late_orders")
+    log = LateRowLog(spark, stream_table(spark, tables_dir, "shop_orders"), ["order_id", "updated_at"], "updated_at", "_loaded_at",
+                     os.path.join(run, "rows"), os.path.join(run, "checkpoint"))
+    log.start(available_now=True).awaitTermination()
+    return log.rows().groupBy(F.to_date("_loaded_at").alias("load_date")).agg(
+        F.count("*").alias("order_rows"), F.count_if("is_late").alias("late_rows"))
+
+
+LATE_ORDER_COUNTS_SQL = """
+SELECT CAST(_loaded_at AS DATE) AS load_date, COUNT(*) AS order_rows,
+       COUNT(*) FILTER (_loaded_at > updated_at + INTERVAL 24 HOURS) AS late_rows
+FROM (SELECT DISTINCT ON (order_id, updated_at) * FROM shop_orders) GROUP BY 1
+"""
+
+
 def incremental_orders_model(spark: SparkSession, tables_dir: str,
                              first_run_loaded_before: dt.datetime = dt.datetime(2024, 1, 1),
                              lookback: dt.timedelta | None = None) -> DataFrame:

@@ -1,11 +1,12 @@
-"""A standing load (a "pipe"): each file arriving in a stage folder loads once.
-
-The streaming file source remembers every path it has seen in its
-checkpoint, so a later delivery under the same name is ignored, and a
-restart with the same checkpoint picks up only files that arrived since.
-Each micro-batch runs the same ``copy_into`` as a manual load, with the
-pipe's name on its ledger rows; files already in the ledger are skipped, so
-a replayed batch adds nothing.
+"""A standing load (a "pipe"): each file arriving in a stage loads once.
+
+The pipe reads a stream of stage rows, one per delivery: a stage table that
+grows, or a folder watched by ``folder_arrivals``.  The checkpoint keeps its
+place in the stream, so a restart goes on with what arrived since.  Each
+micro-batch runs the same ``copy_into`` as a manual load, with the pipe's
+name on its ledger rows.  A file is known by its name: of several deliveries
+the first counts, and names already in the ledger are skipped, so later
+deliveries and replayed batches add nothing.  Empty files get a ledger row too.
 """
 
 from __future__ import annotations
@@ -18,48 +19,48 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidepool.operators.loading import LoadTarget, copy_into
+from tidepool.session import bounded_broadcast
 from tidepool.sources.stage import file_versions, stage_rows
 
+MAX_BROADCAST_FILES = 100_000
+
+
+def folder_arrivals(spark: SparkSession, stage_dir: str, file_format: str, glob: str = "*",
+                    max_files_per_batch: int | None = None) -> DataFrame:
+    """Files matching ``glob`` under ``stage_dir`` as a stream of stage rows; Spark's text source leaves out empty files."""
+    # Seen paths are never purged by age, so a name loads once however late it is redelivered.
+    reader = (spark.readStream.option("recursiveFileLookup", "true")
+              .option("pathGlobFilter", glob).option("maxFileAge", "36500d"))
+    if max_files_per_batch:
+        # A backlog is worked off in batches of bounded size, oldest files first.
+        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
+    return stage_rows(reader.text(stage_dir.rstrip("/"), wholetext=True), stage_dir, file_format)
+
+
 class StagedFileIngest:
-    """Load files matching ``glob`` under ``stage_dir`` into ``target`` as they arrive."""
-
-    def __init__(self, spark: SparkSession, stage_dir: str, target: LoadTarget,
-                 parse: Callable[[DataFrame], DataFrame], checkpoint_dir: str, work_dir: str,
-                 pipe_name: str, file_format: str, glob: str = "*", on_error: str = "skip_file",
-                 lineage: tuple[str, ...] = ("file_name", "file_modified", "line_number"),
-                 max_files_per_batch: int | None = None):
-        self.spark = spark
-        self.stage_dir = stage_dir.rstrip("/")
+    """Load the files of ``arrivals``, a stream of stage rows, into ``target`` as they come."""
+
+    def __init__(self, arrivals: DataFrame, target: LoadTarget, parse: Callable[[DataFrame], DataFrame],
+                 checkpoint_dir: str, work_dir: str, pipe_name: str, on_error: str = "skip_file",
+                 lineage: tuple[str, ...] = ("file_name", "file_modified", "line_number")):
+        self.arrivals = arrivals
         self.target = target
         self.parse = parse
         self.checkpoint_dir = checkpoint_dir
         self.work_dir = work_dir
         self.pipe_name = pipe_name
-        self.file_format = file_format
-        self.glob = glob
         self.on_error = on_error
         self.lineage = lineage
-        self.max_files_per_batch = max_files_per_batch
-
-    def _arrivals(self) -> DataFrame:
-        # Seen paths are never purged by age, so a name loads once however late it is redelivered.
-        reader = (self.spark.readStream.option("recursiveFileLookup", "true")
-                  .option("pathGlobFilter", self.glob).option("maxFileAge", "36500d"))
-        if self.max_files_per_batch:
-            # A backlog is worked off in batches of bounded size, oldest files first.
-            reader = reader.option("maxFilesPerTrigger", self.max_files_per_batch)
-        return reader.text(self.stage_dir, wholetext=True).select("value", "_metadata")
-
-    def _files(self, batch: DataFrame) -> DataFrame:
-        """A micro-batch of whole files in the stage listing shape (compressed files decompressed)."""
-        return file_versions(stage_rows(batch, self.stage_dir, self.file_format))
 
     def _load_batch(self, batch: DataFrame, batch_id: int) -> None:
-        copy_into(self.target, self._files(batch), self.parse, os.path.join(self.work_dir, f"batch={batch_id}"),
+        # Chosen from names and times alone; the contents stay where they are.
+        first = batch.groupBy("file_name").agg(F.min("last_modified").alias("last_modified"))
+        files = batch.join(bounded_broadcast(first, MAX_BROADCAST_FILES), ["file_name", "last_modified"], "left_semi")
+        copy_into(self.target, file_versions(files), self.parse, os.path.join(self.work_dir, f"batch={batch_id}"),
                   on_error=self.on_error, pipe_name=self.pipe_name, lineage=self.lineage, identity=("file_name",))
 
     def start(self, interval: str | None = None, available_now: bool = False) -> StreamingQuery:
-        writer = (self._arrivals().writeStream.foreachBatch(self._load_batch)
+        writer = (self.arrivals.writeStream.foreachBatch(self._load_batch)
                   .option("checkpointLocation", self.checkpoint_dir))
         writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval or "1 minute")
         return writer.start()
