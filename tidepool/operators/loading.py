@@ -110,6 +110,25 @@ def field_values(raw_fields: Column, count: int, null_tokens: Sequence[str] = ("
     return out
 
 
+NUMBER_PATTERN = r"^[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)$"
+
+
+def strict_totals(files: DataFrame, values: DataFrame, order: str) -> DataFrame:
+    """Total of the text column ``value`` per file, by strict conversion.
+
+    One value that is no number fails its whole file, which then reports the first
+    such value by ``order``; other files are not affected.  NULL values are skipped.
+    """
+    value, number = F.col("value"), F.col("value").rlike(NUMBER_PATTERN)
+    totals = values.groupBy(*FILE_KEY).agg(
+        F.sum(F.when(number, value.cast("decimal(38,10)"))).alias("total"),
+        F.min_by(value, F.when(~number, F.col(order))).alias("bad"))
+    return files.select(*FILE_KEY).join(totals, FILE_KEY, "left").select(
+        *FILE_KEY, F.when(F.col("bad").isNull(), "SUCCEEDED").otherwise("FAILED").alias("status"),
+        F.when(F.col("bad").isNull(), F.col("total").cast("decimal(38,2)")).alias("total"),
+        F.concat(F.lit("Numeric value '"), "bad", F.lit("' is not recognized")).alias("error_message"))
+
+
 def parse_delimited(files: DataFrame, columns: Sequence[ColumnSpec], *, skip_header: int = 1,
                     delimiter: str = ",", null_tokens: Sequence[str] = ("", "NULL", "\\N"),
                     trim: bool = True, truncate_columns: bool = False) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidepool.functions.dates import wall_time
@@ -439,3 +439,31 @@ SELECT email FROM shop_customers WHERE email IS NOT NULL
 UNION SELECT email FROM staff WHERE email IS NOT NULL
 UNION SELECT email FROM ({_state_sql()}) WHERE email IS NOT NULL
 """
+
+
+# ---------------------------------------------------------------------------
+# Material changes
+
+def material_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which fields every update really changed, beyond letter case and outer blanks."""
+    history = crm_history(spark, tables_dir).dropDuplicates([KEY, "_version"])
+    before = Window.partitionBy(KEY).orderBy("_version")
+    plain = {c: F.lower(F.ltrim(F.rtrim(c))) for c in PAYLOAD}
+    changed = history.withColumns({f"{c.removeprefix('cust_')}_changed": ~plain[c].eqNullSafe(F.lag(plain[c]).over(before))
+                                   for c in PAYLOAD})
+    flags = ["name_changed", "city_changed", "email_changed"]
+    return changed.filter(F.col("_op") == "U").select(
+        KEY, F.col("_version").alias("version"), *flags,
+        F.when(F.greatest(*flags), "material").otherwise("cosmetic").alias("kind"))
+
+
+MATERIAL_CHANGES_SQL = """
+WITH h AS (SELECT DISTINCT cust_id, _version, _op, lower(trim(cust_name, ' ')) AS n, lower(trim(city, ' ')) AS c,
+                  lower(trim(email, ' ')) AS e FROM crm_changes),
+d AS (SELECT *, n IS DISTINCT FROM lag(n) OVER w AS name_changed, c IS DISTINCT FROM lag(c) OVER w AS city_changed,
+             e IS DISTINCT FROM lag(e) OVER w AS email_changed
+      FROM h WINDOW w AS (PARTITION BY cust_id ORDER BY _version))
+SELECT cust_id, _version AS version, name_changed, city_changed, email_changed,
+       CASE WHEN name_changed OR city_changed OR email_changed THEN 'material' ELSE 'cosmetic' END AS kind
+FROM d WHERE _op = 'U'
+"""

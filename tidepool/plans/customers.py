@@ -8,6 +8,7 @@ masked columns, filtered rows, or both.
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -400,3 +401,31 @@ SELECT customer_id,
        WHEN phone LIKE '(%' THEN 'area code' ELSE 'other' END AS phone_shape
 FROM shop_customers
 """
+
+
+# ---------------------------------------------------------------------------
+# Privacy review
+
+CONTACT_COLUMNS = "(?i).*(name|email|phone).*"
+
+
+def contact_columns(spark: SparkSession, tables_dir: str, tables: tuple[str, ...] = ("shop_customers", "crm_changes", "staff"),
+                    pattern: str = CONTACT_COLUMNS) -> DataFrame:
+    """How filled the columns are whose names suggest contact data, chosen from the tables' columns as they are."""
+    reports = []
+    for table in tables:
+        rows = read_table(spark, tables_dir, table)
+        chosen = rows.select(rows.colRegex(f"`{pattern}`")).columns
+        counts = rows.agg(F.count("*").alias("rows"), *[F.count(c).alias(f"filled {c}") for c in chosen],
+                          *[F.count_distinct(c).alias(f"distinct {c}") for c in chosen])
+        reports.append(counts.select(F.explode(F.array(*[F.struct(
+            F.lit(table).alias("table_name"), F.lit(c).alias("column_name"), F.col("rows").alias("row_count"),
+            F.col(f"filled {c}").alias("filled"), F.col(f"distinct {c}").alias("distinct_values")) for c in chosen]))).select("col.*"))
+    return reduce(DataFrame.unionByName, reports)
+
+
+CONTACT_COLUMNS_SQL = " UNION ALL ".join(
+    f"SELECT '{table}' AS table_name, '{column}' AS column_name, COUNT(*) AS row_count, COUNT({column}) AS filled, "
+    f"COUNT(DISTINCT {column}) AS distinct_values FROM {table}"
+    for table, columns in {"shop_customers": ["first_name", "last_name", "email", "phone"],
+                           "crm_changes": ["cust_name", "email"], "staff": ["ename", "email"]}.items() for column in columns)

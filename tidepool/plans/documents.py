@@ -232,3 +232,26 @@ def inferred_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
         ((F.col("doc_count") < total) | (F.col("non_null") < F.col("doc_count"))).alias("nullable"),
         F.col("doc_count").cast("bigint"),
         F.concat(F.lit("$1:"), F.col("key"), F.lit("::"), F.upper("type")).alias("expression"))
+
+
+def monthly_product_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Units and revenue per month and product from the stage's current order documents, each order counted once.
+
+    Of several documents of one order the one delivered last counts.  Product codes ignore
+    letter case and outer blanks.
+    """
+    files = stg.current_files(stg.spread_listing(read_table(spark, tables_dir, "stage_files")), DOCUMENT_FORMATS)
+    docs, d = stg.json_documents(files)[0], F.col("doc")
+    number = F.coalesce(F.try_variant_get(d, "$.order_id", "bigint"), F.try_variant_get(d, "$.Order_ID", "bigint"))
+    month = F.trunc(convert(F.try_variant_get(d, "$.order_date", "string"), "date"), "month")
+    orders = docs.select(*DOC_KEY, number.alias("order_id"), month.alias("month"), stg.items_as_array(d).alias("items"))
+    latest = orders.filter(F.col("order_id").isNotNull()).groupBy("order_id").agg(
+        F.max_by(F.struct("month", "items"), F.struct("file_modified", "file_name", "doc_number")).alias("order"))
+    items = latest.select("order_id", "order.month", F.explode("order.items").alias("item")).select(
+        "order_id", "month", *_item_fields(F.col("item")))
+    code = F.replace(F.upper(F.trim("product")), F.lit(" "), F.lit("_"))
+    per_order = items.groupBy("month", code.alias("product_code"), "order_id").agg(
+        F.sum("qty").alias("units"), F.sum(F.col("qty").cast("decimal(20,0)") * F.col("price")).alias("cents"))
+    return per_order.groupBy("month", "product_code").agg(
+        F.count("*").alias("orders"), F.sum("units").alias("units"),
+        (F.sum("cents") / 100).cast("decimal(38,2)").alias("revenue"))

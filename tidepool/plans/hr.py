@@ -447,3 +447,37 @@ SELECT id, created_date,
   CAST(timezone('America/Los_Angeles', timezone('UTC', created_date)) AS TIMESTAMP) AS la_time
 FROM run_log
 """
+
+
+# ---------------------------------------------------------------------------
+# Payroll
+
+def department_payroll(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly pay of every department's present staff; an unknown salary or commission counts as zero."""
+    paid = F.zeroifnull(F.col("sal")) + F.zeroifnull(F.col("comm"))
+    earned = F.nullif(F.col("comm"), F.lit(0))
+    staff = read_table(spark, tables_dir, "staff").filter(F.col("doe").isNull()).groupBy("deptno").agg(
+        F.count("*").alias("headcount"), F.sum(paid).alias("payroll"), F.count(earned).alias("on_commission"),
+        F.sum(earned).alias("commission"))
+
+    def money(amount):
+        return amount.cast("decimal(38,2)")
+
+    counts = read_table(spark, tables_dir, "departments").select("deptno", "dname").join(staff, "deptno", "left")
+    return counts.select(
+        "deptno", "dname", F.zeroifnull(F.col("headcount")).alias("headcount"),
+        money(F.coalesce("payroll", F.lit(0))).alias("payroll"),
+        money(F.round(F.col("payroll") / F.nullif(F.col("headcount"), F.lit(0)), 2)).alias("pay_per_head"),
+        F.zeroifnull(F.col("on_commission")).alias("on_commission"),
+        money(F.round(F.col("commission") / F.nullif(F.col("on_commission"), F.lit(0)), 2)).alias("avg_commission"))
+
+
+DEPARTMENT_PAYROLL_SQL = """
+WITH s AS (SELECT deptno, COUNT(*) AS n, CAST(SUM(100 * (COALESCE(sal, 0) + COALESCE(comm, 0))) AS HUGEINT) AS p,
+                  COUNT(*) FILTER (comm <> 0) AS k, CAST(SUM(100 * comm) AS HUGEINT) AS c
+           FROM staff WHERE doe IS NULL GROUP BY deptno)
+SELECT deptno, dname, COALESCE(n, 0) AS headcount, CAST(COALESCE(p, 0) / 100 AS DECIMAL(38,2)) AS payroll,
+       CAST((2 * p + n) // (2 * n) / 100 AS DECIMAL(38,2)) AS pay_per_head, COALESCE(k, 0) AS on_commission,
+       CASE WHEN k > 0 THEN CAST((2 * c + k) // (2 * k) / 100 AS DECIMAL(38,2)) END AS avg_commission
+FROM departments LEFT JOIN s USING (deptno)
+"""

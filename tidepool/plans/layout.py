@@ -69,6 +69,39 @@ SELECT order_id, status, order_date FROM shop_orders
 WHERE order_date BETWEEN DATE '2024-12-01' AND DATE '2024-12-31'
 """
 
+# Type names in generated statements, by Spark's type.
+COLUMN_TYPES = {
+    "tinyint": "NUMBER(38, 0)", "smallint": "NUMBER(38, 0)", "int": "NUMBER(38, 0)", "bigint": "NUMBER(38, 0)",
+    "float": "REAL", "double": "REAL", "string": "TEXT", "boolean": "BOOLEAN", "date": "DATE",
+    "timestamp_ntz": "TIMESTAMP_NTZ", "timestamp": "TIMESTAMP_LTZ", "binary": "BINARY",
+}
+
+
+def parquet_columns(spark: SparkSession, folders: dict[str, str]) -> DataFrame:
+    """Columns of the Parquet files in each folder, with type and extraction expression.
+
+    Only file footers are read, by tasks, and merged: a column that some files lack
+    appears too.  Nested columns are reported as VARIANT.
+    """
+    rows = []
+    for table, folder in folders.items():
+        for position, field in enumerate(spark.read.option("mergeSchema", "true").parquet(folder).schema, 1):
+            kind = field.dataType.simpleString()
+            if kind.startswith("decimal"):
+                kind = f"NUMBER({field.dataType.precision}, {field.dataType.scale})"
+            else:
+                kind = COLUMN_TYPES.get(kind, "VARIANT")
+            rows.append((table, position, field.name, kind, field.nullable, f"$1:{field.name}::{kind}"))
+    return spark.createDataFrame(
+        rows, "table_name string, position int, column_name string, type string, nullable boolean, expression string")
+
+
+def staged_table_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Inferred columns of the shop and staff tables, from which typed selects can be written."""
+    return parquet_columns(spark, {name: table_path(tables_dir, name)
+                                   for name in ("shop_customers", "payments", "staff", "departments")})
+
+
 ORDER_SCHEMA = ("order_id bigint, customer_id bigint, order_date date, status string, "
                 "updated_at timestamp_ntz, _loaded_at timestamp_ntz")
 
@@ -104,6 +137,13 @@ FROM shop_customers
 """
 
 
+def customer_objects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One object per customer with every chosen column as a member, NULL ones as JSON null."""
+    members = ["customer_id", "first_name", "last_name", "email", "phone", "city", "credit_score"]
+    customers = read_table(spark, tables_dir, "shop_customers")
+    return customers.select("customer_id", F.to_variant_object(F.struct(*members)).alias("customer"))
+
+
 def payments_parquet_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unload payments to Parquet files and read them back with types intact."""
     path = os.path.join(new_run_dir(spark, "unload_payments"), "payments")

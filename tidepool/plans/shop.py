@@ -470,3 +470,33 @@ def synthetic_payments(spark: SparkSession, tables_dir: str, seed: int = 42, sca
         "id", F.element_at(methods, uniform_int(1, len(PAYMENT_METHODS), row, seed, "method").cast("int")).alias("paymentmethod"),
         uniform_int(stats["lo"] or 0, stats["hi"] or 0, row, seed, "amount").alias("amount"),
         F.date_add(F.lit(stats["first"]), uniform_int(0, days, row, seed, "created").cast("int")).alias("created"))
+
+
+def customer_lifetime_value(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders and successful payments of every customer, zero for those who never paid; written as a table.
+
+    Payments are summed per order and orders per customer before the joins, so a customer
+    with very many orders is one row in the last.
+    """
+    orders = read_table(spark, tables_dir, "shop_orders").groupBy("order_id").agg(
+        F.max_by("customer_id", "updated_at").alias("customer_id"))
+    paid = read_table(spark, tables_dir, "payments").filter(F.col("status") == "success").groupBy(
+        F.col("orderid").alias("order_id")).agg(F.sum("amount").alias("cents"), F.max("created").alias("last_payment"),
+                                                F.lit(True).alias("paid"))
+    totals = orders.join(paid, "order_id", "left").groupBy("customer_id").agg(
+        F.count("*").alias("orders"), F.count("paid").alias("paid_orders"), F.sum("cents").alias("cents"),
+        F.max("last_payment").alias("last_payment"))
+    value = read_table(spark, tables_dir, "shop_customers").select("customer_id").join(totals, "customer_id", "left").select(
+        "customer_id", F.zeroifnull(F.col("orders")).alias("orders"), F.zeroifnull(F.col("paid_orders")).alias("paid_orders"),
+        (F.zeroifnull(F.col("cents")).cast("decimal(34,0)") / 100).cast("decimal(38,2)").alias("lifetime_value"), "last_payment")
+    return write_table(value, new_run_dir(spark, "customer_lifetime_value"))
+
+
+CUSTOMER_LIFETIME_VALUE_SQL = """
+WITH o AS (SELECT order_id, arg_max_null(customer_id, updated_at) AS customer_id FROM shop_orders GROUP BY order_id),
+p AS (SELECT orderid, SUM(amount) AS cents, MAX(created) AS last_payment FROM payments WHERE status = 'success' GROUP BY orderid)
+SELECT c.customer_id, COUNT(o.order_id) AS orders, COUNT(p.orderid) AS paid_orders,
+       CAST(COALESCE(SUM(cents), 0) / 100 AS DECIMAL(38,2)) AS lifetime_value, MAX(last_payment) AS last_payment
+FROM shop_customers c LEFT JOIN o ON o.customer_id = c.customer_id LEFT JOIN p ON p.orderid = o.order_id
+GROUP BY c.customer_id
+"""

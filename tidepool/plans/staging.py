@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tidepool.functions.dates import wall_time
 from tidepool.operators import dml
 from tidepool.operators.loading import (ColumnSpec, LoadAborted, LoadTarget, convert, copy_into,
-                                        field_values, parse_delimited, record_schema)
+                                        field_values, parse_delimited, record_schema, strict_totals)
 from tidepool.operators.evaluation import evaluate_once
 from tidepool.operators.models import write_table
 from tidepool.session import new_run_dir
@@ -343,6 +343,47 @@ def load_staff_xml(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _output(result.loaded, XML_LINEAGE)
 
 
+def strict_salary_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Salary total of every CSV and XML staff file version; one value that is no number fails the file."""
+    files = stg.file_versions(stage_listing(spark, tables_dir), ["csv", "xml"])
+    position = STAFF_FIELDS.index("sal")
+    records = stg.delimited_records(files.filter(F.col("file_format") == "csv"))
+    fields = field_values(F.col("raw_fields"), position + 1)
+    elements = stg.xml_elements(files.filter(F.col("file_format") == "xml"), "ROW")
+    values = records.select(*FILE_KEY, F.col("line_number").alias("place"), fields[position].alias("value")).unionByName(
+        elements.select(*FILE_KEY, F.col("row_number").alias("place"),
+                        F.trim(stg.xml_child_text(F.col("element"), "ROW", "SAL")).alias("value")))
+    return strict_totals(files, values, "place").withColumnRenamed("total", "total_sal")
+
+
+def stage_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per feed and date in the file name: files, repeated deliveries, files that are now empty, and the last arrival.
+
+    The date is the eight characters after the first underscore of the name behind the
+    last slash; NULL if these are no calendar date.
+    """
+    name = F.element_at(F.split("file_name", "/"), -1)
+    digits = F.when(F.position(F.lit("_"), name) > 0, F.substr(name, F.position(F.lit("_"), name) + 1, F.lit(8)))
+    date = F.when(digits.rlike("^[0-9]{8}$"), F.try_to_date(digits, "yyyyMMdd"))
+    files = read_table(spark, tables_dir, "stage_files").groupBy("file_name").agg(
+        F.count("*").alias("deliveries"), F.max_by(F.col("content") == "", "last_modified").alias("is_empty"),
+        F.max("last_modified").alias("last_modified"))
+    return files.groupBy(F.split_part("file_name", F.lit("/"), F.lit(1)).alias("feed"), date.alias("delivery_date")).agg(
+        F.count("*").alias("files"), F.sum(F.col("deliveries") - 1).alias("redeliveries"),
+        F.count_if("is_empty").alias("empty_files"), F.max("last_modified").alias("last_arrival"))
+
+
+STAGE_DELIVERIES_SQL = r"""
+WITH n AS (SELECT file_name, COUNT(*) AS d, arg_max(content = '', last_modified) AS e, MAX(last_modified) AS m,
+                  regexp_extract(file_name, '^(?:.*/)?[^/_]*_([^/]{8})[^/]*$', 1) AS t FROM stage_files GROUP BY file_name)
+SELECT split_part(file_name, '/', 1) AS feed,
+       CASE WHEN regexp_matches(t, '^[0-9]{8}$') THEN CAST(try_strptime(t, '%Y%m%d') AS DATE) END AS delivery_date,
+       COUNT(*) AS files, CAST(SUM(d - 1) AS BIGINT) AS redeliveries, COUNT(*) FILTER (e) AS empty_files,
+       MAX(m) AS last_arrival
+FROM n GROUP BY 1, 2
+"""
+
+
 def xml_navigation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Root tag, row count and selected values of each XML file, by name and position."""
     files = stg.file_versions(stage_listing(spark, tables_dir), ["xml"])
