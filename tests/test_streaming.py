@@ -3,8 +3,8 @@ import os
 
 from pyspark.sql import functions as F
 
-from tidepool.operators.loading import ColumnSpec, LoadTarget, parse_delimited, record_schema
-from tidepool.sources.stage import read_stage_folder
+from tidepool.operators.loading import ColumnSpec, LoadTarget, copy_into, parse_delimited, record_schema
+from tidepool.sources.stage import file_versions, read_stage_folder, read_stage_lines
 from tidepool.streaming.changes import ChangeFeedMerge
 from tidepool.streaming.ingest import StagedFileIngest, folder_arrivals, ingest_status
 from tidepool.streaming.lateness import LateRowLog
@@ -121,9 +121,31 @@ def test_summary_counts_distinct_and_reports_modes(spark, tmp_path):
     assert modes[0] == "FULL" and set(modes[1:]) <= {"INCREMENTAL", "NO_DATA"} and "NO_DATA" in modes
 
 
+def test_large_file_is_loaded_by_many_tasks(spark, tmp_path):
+    """Made up: one long file with CRLF line ends, blank lines and a bad record, and a short one without a last line end."""
+    stage, lines = str(tmp_path / "stage"), ["ID,NAME"] + [f'{i},"n, {i % 97}"' for i in range(40_000)]
+    lines[500], lines[30_001] = "", "x,bad"
+    put(stage, "2024/long.csv", "\r\n".join(lines) + "\r\n", dt.datetime(2024, 1, 5))
+    put(stage, "short.csv", "ID,NAME\n7,seven", dt.datetime(2024, 1, 6))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "40000")
+    try:
+        by_line = read_stage_lines(spark, stage, "*.csv")
+        assert by_line.select(F.spark_partition_id()).distinct().count() > 10
+        results = []
+        for name, files in [("lines", by_line), ("files", file_versions(read_stage_folder(spark, stage, "csv", "*.csv")))]:
+            target = LoadTarget(spark, str(tmp_path / name), record_schema(COLUMNS, LINEAGE))
+            load = copy_into(target, files, lambda f: parse_delimited(f, COLUMNS), str(tmp_path / f"w_{name}"), on_error="continue")
+            results.append([sorted(load.loaded.collect()), sorted(load.files.collect()),
+                            sorted((r.file_name, r.line_number, r.error_kind) for r in load.rejects.collect())])
+            assert copy_into(target, files, lambda f: parse_delimited(f, COLUMNS), str(tmp_path / f"again_{name}")).loaded.isEmpty()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert results[0] == results[1]
+    assert len(results[0][0]) == 39_999 and results[0][2] == [("2024/long.csv", 30_002, "cast")]
+
+
 def test_stage_folder_listing_and_load(spark, tmp_path):
-    from tidepool.operators.loading import copy_into
-    from tidepool.sources.stage import file_versions
     stage = str(tmp_path / "stage")
     put(stage, "2024/01/p.csv", "ID,NAME\n1,Zoë\n", dt.datetime(2024, 1, 5, 12, 30))
     put(stage, "2024/02/q.csv", "ID,NAME\n2,Kraków\n", dt.datetime(2024, 2, 5))

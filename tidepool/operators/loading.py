@@ -285,6 +285,12 @@ class LoadResult:
     rejects: DataFrame
 
 
+def _named_once(files: DataFrame) -> DataFrame:
+    """The key of each file, which is in every one of its rows if it was read by lines."""
+    keys = files.select(*FILE_KEY)
+    return keys.distinct() if "line" in files.columns else keys
+
+
 def file_report(parsed: DataFrame, chosen: DataFrame, record_col: str = "line_number") -> DataFrame:
     """Per chosen file: good and bad record counts, first bad record and its first error.
 
@@ -299,7 +305,7 @@ def file_report(parsed: DataFrame, chosen: DataFrame, record_col: str = "line_nu
         F.min(F.when(bad, F.col(record_col))).alias("first_error_line"), first_err.alias("_first"))
     first_error = F.when(F.col("_first.error_kind").isNotNull(),
                          F.concat_ws(" ", F.col("_first.error_kind"), F.col("_first.column_name")))
-    return (chosen.select(*FILE_KEY).join(per_file, FILE_KEY, "left")
+    return (_named_once(chosen).join(per_file, FILE_KEY, "left")
             .select(*FILE_KEY, F.coalesce("good", F.lit(0)).cast("bigint").alias("good"),
                     F.coalesce("bad", F.lit(0)).cast("bigint").alias("bad"),
                     F.col("first_error_line").cast("int").alias("first_error_line"),
@@ -320,6 +326,8 @@ def copy_into(target: LoadTarget, files: DataFrame, parse, run_dir: str, *, on_e
               identity: Sequence[str] = tuple(FILE_KEY)) -> LoadResult:
     """Load staged ``files`` into ``target`` once each, under ``on_error``.
 
+    ``files`` are whole files, or the lines of ``read_stage_lines`` where single files are large.
+
     ``parse(files)`` returns records with the target's columns plus an
     ``errors`` array.  ``identity`` names the columns that make a file the
     same file: name and modification time for manual loads, the name alone
@@ -381,7 +389,7 @@ def copy_into(target: LoadTarget, files: DataFrame, parse, run_dir: str, *, on_e
     rejects.write.parquet(os.path.join(target.path, "_rejects", f"load_id={load_id}"))
     target.append(good, ledger_rows, load_id)
     data = target.load_rows(load_id)
-    everything = candidates.select(*FILE_KEY).join(
+    everything = _named_once(candidates).join(
         ledger_rows.select(*FILE_KEY, "status", "row_count", "error_count", "first_error_line"), FILE_KEY, "left")
     outcome = everything.select(*FILE_KEY, F.coalesce("status", F.lit("SKIPPED")).alias("status"),
                                 F.coalesce("row_count", F.lit(0)).cast("bigint").alias("rows_loaded"),

@@ -16,13 +16,15 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidepool.operators.evaluation import evaluate_once
 from tidepool.operators.versions import latest_per_key
+from tidepool.session import bounded_broadcast
 
 FILE_KEY = ["file_name", "file_modified"]
+MAX_BROADCAST_BLOCKS = 1_000_000
 
 
 def utc_wall_time(instant: Column) -> Column:
@@ -50,15 +52,36 @@ def read_stage_folder(spark: SparkSession, path: str, file_format: str | None =
     return stage_rows(files, path, file_format)
 
 
-def stage_rows(files: DataFrame, root: str, file_format: str | None = None) -> DataFrame:
-    """Whole-text file rows (``value`` plus ``_metadata``) in the stage listing shape."""
+def read_stage_lines(spark: SparkSession, path: str, path_glob: str | None = None) -> DataFrame:
+    """Lines of all files in a folder, numbered within their file; a large file is read by many tasks.
+
+    The rows can be loaded in place of whole files wherever a record is one line.  Lines are
+    numbered within each block that one task reads and shifted by the counts of the blocks
+    before it, so no file meets in one task.  Compressed files can't be divided.
+    """
+    reader = spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n")
+    if path_glob:
+        reader = reader.option("pathGlobFilter", path_glob)
+    files = reader.text(path).select("value", "_metadata", F.monotonically_increasing_id().alias("_id"))
+    lines = stage_rows(files, path, extra=["_id", F.col("_metadata.file_block_start").alias("_block")])
+    earlier = Window.partitionBy("file_name").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = lines.groupBy("file_name", "_block").agg(F.min("_id").alias("_first"), F.count("*").alias("_lines")).select(
+        "file_name", "_block", "_first", F.coalesce(F.sum("_lines").over(earlier), F.lit(0)).alias("_before"))
+    numbered = lines.join(bounded_broadcast(blocks, MAX_BROADCAST_BLOCKS), ["file_name", "_block"])
+    number = (F.col("_before") + F.col("_id") - F.col("_first") + 1).cast("int")
+    return numbered.select("file_name", F.col("last_modified").alias("file_modified"), "file_format",
+                           number.alias("line_number"), F.regexp_replace("content", "\r$", "").alias("line"))
+
+
+def stage_rows(files: DataFrame, root: str, file_format: str | None = None, extra: Iterable = ()) -> DataFrame:
+    """Text rows (``value`` plus ``_metadata``) in the stage listing shape, followed by ``extra`` columns."""
     prefix = "^.*?" + re.escape(root.rstrip("/").split("://")[-1]) + "/"
     path = F.col("_metadata.file_path")
     fmt = (F.lit(file_format) if file_format
            else F.lower(F.regexp_extract(path, r"\.([^./]+)" + COMPRESSED_SUFFIX + "$", 1)))
     return files.select(F.regexp_replace(path, prefix, "").alias("file_name"), fmt.alias("file_format"),
                         utc_wall_time(F.col("_metadata.file_modification_time")).alias("last_modified"),
-                        F.col("value").alias("content"))
+                        F.col("value").alias("content"), *extra)
 
 
 def file_versions(stage: DataFrame, formats: Iterable[str] | None = None) -> DataFrame:
@@ -136,8 +159,9 @@ def is_quoted(field: Column, trim: bool = True) -> Column:
 
 
 def delimited_records(files: DataFrame, skip_header: int = 1, delimiter: str = ",") -> DataFrame:
-    """Non-empty data lines with their raw field array and field count."""
-    lines = file_lines(files).filter(F.col("line_number") > skip_header)
+    """Non-empty data lines of whole files, or of lines already read, with their raw field array and field count."""
+    lines = files.filter(F.col("line") != "") if "line" in files.columns else file_lines(files)
+    lines = lines.filter(F.col("line_number") > skip_header)
     keep = [c for c in lines.columns]
     tokenized = evaluate_once(lines, keep, {"raw_fields": split_fields(F.col("line"), delimiter)})
     return tokenized.withColumn("n_fields", F.size("raw_fields"))
