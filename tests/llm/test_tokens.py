@@ -79,3 +79,46 @@ def test_token_files_hold_all_documents_in_order(spark, odd_documents, tokenizer
 def test_no_documents(spark, odd_documents, tokenizer_file):
     files = token_store.write_token_files(odd_documents.limit(0), tokenizer_file, new_run_dir(spark, "token_test"))
     assert token_store.read_token_files(files).collect() == []
+
+
+def merged_text(text, merges):
+    """Tokens of a text by the definition: the first pair of the best merge, one at a time."""
+    ranks, tokens = {(a, b): i for i, (a, b, _) in enumerate(merges)}, list(text)
+    while found := [(ranks[pair], i) for i, pair in enumerate(zip(tokens, tokens[1:])) if pair in ranks]:
+        at = min(found)[1]
+        tokens[at:at + 2] = [tokens[at] + tokens[at + 1]]
+    return tokens
+
+
+def test_lookahead_covers_chains_of_merges():
+    """Made up: whether 'a' joins 'b' depends on the last of twelve letters."""
+    letters = "abcdefghijkl"
+    merges = [(a, b, a + b) for a, b in zip(letters, letters[1:])][::-1]
+    assert byte_pairs.sufficient_lookahead(merges, {t: len(t) for t in [*letters, *(m for *_, m in merges)]}) == 11
+    assert merged_text(letters, merges)[0] == "ab" and merged_text(letters[:-1], merges)[0] == "a"
+
+
+def test_tokens_before_the_lookahead_are_final():
+    draw = random.Random(4)
+    for _ in range(1500):
+        vocabulary, merges = list("abcd"[:draw.randint(1, 4)]), []
+        for _ in range(10):
+            a, b = draw.choice(vocabulary), draw.choice(vocabulary)
+            if a + b not in vocabulary and len(a + b) < 7:
+                merges.append((a, b, a + b))
+                vocabulary.append(a + b)
+        reach = byte_pairs.sufficient_lookahead(merges, {t: len(t) for t in vocabulary})
+        text = "".join(draw.choice(vocabulary) for _ in range(20))
+        whole = merged_text(text, merges)
+        for cut in range(1, len(text), 5):
+            end = 0
+            for token, expected in zip(merged_text(text[:cut], merges), whole):
+                end += len(token)
+                if end > cut - reach:
+                    break
+                assert token == expected
+
+
+def test_merge_list_that_uses_a_token_too_early():
+    with pytest.raises(ValueError):
+        byte_pairs.sufficient_lookahead([("ab", "c", "abc"), ("a", "b", "ab")], {"a": 1, "b": 1, "c": 1, "ab": 2, "abc": 3})

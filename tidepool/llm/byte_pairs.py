@@ -47,17 +47,20 @@ def byte_characters() -> dict[str, int]:
 def sufficient_lookahead(merges: list[tuple[int, int, int]], lengths: dict[int, int]) -> int:
     """Bytes after a token's end that can influence it, over all tokens of a merge list.
 
-    ``merges`` holds (left, right, merged) in order of priority.  A merge can be
-    prevented only by one of higher priority that takes its right part, so the
-    distance of a merge follows from those of earlier merges.
+    ``merges`` holds (left, right, merged) in order of priority.  Whether a token merges
+    with the next one depends on all that can take that one away first, so distances add
+    up along chains of earlier merges.  This holds for lists that make every token before
+    they use it, as training does; others are refused.
     """
-    reach = dict.fromkeys(lengths, 0)
-    taken = dict.fromkeys(lengths, 0)  # by a merge with what follows: the follower's length and own reach
+    reach, used = dict.fromkeys(lengths, 0), set()
     for left, right, merged in merges:
+        if merged in used:
+            raise ValueError("the merge list uses a token before it makes it")
+        used |= {left, right}
         size = lengths[right]
-        reach[merged] = max(reach[merged], reach[right], taken[right], reach[left] - size, taken[left] - size)
-        taken[left] = max(taken[left], size + reach[right])
-    return max((max(reach[t], taken[t]) for t in lengths), default=0)
+        reach[merged] = max(reach[merged], reach[right], reach[left] - size)
+        reach[left] = max(reach[left], size + reach[right])
+    return max(reach.values(), default=0)
 
 
 @dataclass
