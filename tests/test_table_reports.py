@@ -55,6 +55,21 @@ def test_strict_salary_totals(spark, data_root, folder):
     assert {status for status, _, _ in expected.values()} == {"FAILED", "SUCCEEDED"} and len(rows) == len(expected)
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_staff_master_takes_the_newest_record(spark, data_root, folder):
+    tables = os.path.join(data_root, folder)
+    loaded = [((r.file_modified, r.file_name, r[2]), r.asDict()) for load in (staging.load_staff_csv, staging.load_staff_xml)
+              for r in load(spark, tables).collect() if r.empno is not None]
+    expected = {r.empno: r.asDict() | {"source_file": None} for r in read_table(spark, tables, "staff").collect()}
+    for _, record in sorted(loaded, key=lambda item: item[0]):
+        kept = expected.get(record["empno"], {"doe": None, "email": None})
+        expected[record["empno"]] = {c: record[c] for c in staging.STAFF_FIELDS} | {
+            "doe": kept["doe"], "email": kept["email"], "source_file": record["file_name"]}
+    master = staging.refresh_staff_master(spark, tables)
+    assert {r.empno: r.asDict() for r in master.collect()} == expected and master.count() == len(expected)
+    assert master.rejects.count() > 0
+
+
 def sold_products(stage):
     """Monthly sales from the newest version of every document file, in one process."""
     orders = {}

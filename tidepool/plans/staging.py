@@ -384,6 +384,30 @@ FROM n GROUP BY 1, 2
 """
 
 
+def refresh_staff_master(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staff master after all staged CSV and XML files: the newest delivered record of an employee updates or adds them.
+
+    Newest is the record of the latest file, then of the greatest file name, then the last
+    one in its file.  Exit date and e-mail come from the master alone.  The new master is
+    written, and ``rejects`` on the result holds the bad records with file and position.
+    """
+    run, listing = new_run_dir(spark, "staff_master"), stage_listing(spark, tables_dir)
+    records = parse_staff_csv(stg.file_versions(listing, ["csv"])).withColumnRenamed("line_number", "place").unionByName(
+        parse_staff_xml(stg.file_versions(listing, ["xml"])).withColumnRenamed("row_number", "place"))
+    records = write_table(records, os.path.join(run, "records"))
+    rejects = write_table(records.filter(F.size("errors") > 0).select(*FILE_KEY, "place", "errors"), os.path.join(run, "rejects"))
+    updated = [c for c in STAFF_FIELDS if c != "empno"]
+    newest = records.filter((F.size("errors") == 0) & F.col("empno").isNotNull()).groupBy("empno").agg(
+        F.max_by(F.struct(*updated, F.col("file_name").alias("source_file")),
+                 F.struct("file_modified", "file_name", "place")).alias("new"))
+    merged = read_table(spark, tables_dir, "staff").join(newest, "empno", "full_outer").select("empno", *[
+        F.when(F.col("new").isNotNull(), F.col(f"new.{c}")).otherwise(F.col(c)).alias(c) for c in updated],
+        "doe", "email", "new.source_file")
+    master = write_table(merged, os.path.join(run, "staff"))
+    master.rejects = rejects
+    return master
+
+
 def xml_navigation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Root tag, row count and selected values of each XML file, by name and position."""
     files = stg.file_versions(stage_listing(spark, tables_dir), ["xml"])
