@@ -6,7 +6,8 @@ condition with the best information gain on two thirds of the labelled rows, is
 back on the remaining third, and the rows it covers are set aside for the next rule.
 Each step takes new thresholds from the rows still inside the rule, so that rare kinds
 are told apart too, and reads one small histogram that Spark aggregates over them;
-learning takes any number of labelled rows.  The result is an ordered list of readable
+learning takes any number of labelled rows.  A condition must tell more than chance would,
+so learning ends where the labels follow no statistic.  The result is an ordered list of readable
 conditions and becomes one Spark conditional expression.
 """
 
@@ -15,6 +16,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass, replace
 from functools import reduce
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +27,7 @@ from tidepool.sources.tables import read_table
 SYMBOLS = "#*$%&|<>"
 REPEAT_WORDS = 8
 BINS = 32
+CHANCE = 1e-3  # how often labels without any pattern may pass for one, over all thresholds tried at once
 # What a learned condition may look at.
 FEATURES = {
     "words": "n_words",
@@ -97,15 +100,18 @@ def learn_decision_list(labelled: DataFrame, label: str = "quality", key: str =
     Rows without a label are ignored.  A rule counts only if at least
     ``min_precision`` of the held-back rows it covers are really of low quality, so
     that good texts are left alone.  The rows of one that fails are set aside as well;
-    learning ends when too few rows of low quality are left for another rule.
+    learning ends when no condition tells low quality better than chance, or too few rows
+    of low quality are left.  What is left is written after every rule.
     """
+    spark = labelled.sparkSession
+    folder = new_run_dir(spark, "decision_list")
     values = [F.expr(e).cast("double").alias(n) for n, e in FEATURES.items()]
-    rows = labelled.where(F.col(label).isin(0, 1) & (F.col("n_words") > 0)).withColumn(
+    left = labelled.where(F.col(label).isin(0, 1) & (F.col("n_words") > 0)).withColumn(
         "grow", F.pmod(F.xxhash64(F.lit("fold"), F.col(key)), F.lit(3)) > 0)
     rules: list[Rule] = []
-    tried: list[Rule] = []
-    while True:
-        left = reduce(lambda frame, r: frame.where(~holds(r)), tried, rows)
+    for attempt in count():
+        left.write.parquet(f"{folder}/{attempt}")
+        left = spark.read.parquet(f"{folder}/{attempt}")
         if left.where(~F.col("grow") & (F.col(label) == 0)).count() < min_precision * min_rows:
             return rules
         rule: Rule = ()
@@ -123,7 +129,7 @@ def learn_decision_list(labelled: DataFrame, label: str = "quality", key: str =
         good = _pruned(left.where("not grow"), rule, label, min_precision, min_rows)
         if good:
             rules.append(_centred(left, good))
-        tried.append(rules[-1] if good else rule)
+        left = left.where(~holds(rules[-1] if good else rule))
 
 
 def _histogram(rows: DataFrame, cuts: dict[str, list[float]], label: str) -> list:
@@ -143,8 +149,13 @@ def _centred(rows: DataFrame, rule: Rule) -> Rule:
 
 
 def _best_condition(counts: list, cuts: dict[str, list[float]]) -> Condition | None:
-    """The condition with the highest gain: low-quality rows kept, times the bits saved on each."""
+    """The condition with the highest gain: low-quality rows kept, times the bits saved on each.
+
+    Only conditions that chance hardly explains count, by a likelihood-ratio test
+    that allows for the number of thresholds tried.
+    """
     best, chosen = 1e-9, None
+    surprise = 2 * math.log(2 * sum(map(len, cuts.values())) / CHANCE)
     for feature, thresholds in cuts.items():
         bad, good = [0] * (len(thresholds) + 1), [0] * (len(thresholds) + 1)
         for row in counts:
@@ -158,11 +169,18 @@ def _best_condition(counts: list, cuts: dict[str, list[float]]) -> Condition | N
             for above, (p, n) in ((False, low), (True, (all_bad - low[0], all_good - low[1]))):
                 if p:
                     gain = p * (math.log2(p / (p + n)) - math.log2(all_bad / (all_bad + all_good)))
-                    if gain > best:
+                    if gain > best and _likelihood_ratio(p, n, all_bad, all_good) > surprise:
                         best, chosen = gain, Condition(feature, above, threshold)
     return chosen
 
 
+def _likelihood_ratio(bad: int, good: int, all_bad: int, all_good: int) -> float:
+    """How far the two parts of a split differ in their share of low quality (the G statistic)."""
+    parts = ((bad, good), (all_bad - bad, all_good - good))
+    return 2 * sum(seen * math.log(seen * (all_bad + all_good) / (sum(part) * total))
+                   for part in parts for seen, total in zip(part, (all_bad, all_good)) if seen)
+
+
 def _pruned(held_back: DataFrame, rule: Rule, label: str, min_precision: float, min_rows: int) -> Rule:
     """The start of the rule that does best on rows it was not grown on; empty if none is good enough."""
     if not rule:

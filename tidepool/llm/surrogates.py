@@ -1,7 +1,8 @@
 """Personal data replaced by keyed surrogates of the same type and format.
 
-E-mail addresses, phone numbers, IP addresses, payment cards, credentials and
-names after a form of address are found with one regular expression.  Every distinct
+E-mail addresses, phone numbers, IP addresses, payment cards, bank accounts, social
+security numbers, credentials and names after a form of address are found with one regular
+expression.  Every distinct
 value of the whole corpus gets one surrogate, derived from its SHA-256 under a secret
 key: the same person or address reads the same in every text, while nobody without
 the key can tell which value stood there.  A surrogate keeps the punctuation, case,
@@ -15,21 +16,35 @@ Only SQL functions run here, on the distinct values and on the texts that hold a
 
 from __future__ import annotations
 
+import os
+import secrets
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidepool.llm.names import unused_name
 from tidepool.session import new_run_dir
 from tidepool.sources.tables import read_table
 
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 EMAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)*\.\p{L}{2,}"
 ADDRESS = rf"(?<![\p{{N}}.]){_OCTET}(?:\.{_OCTET}){{3}}(?!\.?[0-9])"
+ADDRESS_V6 = (r"(?<![\p{L}\p{N}:.])(?=[A-Fa-f:]*[0-9])(?:(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}"
+              r"|(?:[0-9A-Fa-f]{1,4}:){1,6}(?::[0-9A-Fa-f]{1,4}){1,6})(?![\p{L}\p{N}:])")
+ACCOUNT = r"(?<![\p{L}\p{N}])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![\p{L}\p{N}])"
+SOCIAL_SECURITY = r"(?<![\p{L}\p{N}-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\p{L}\p{N}-])"
 PHONE = (r"(?<![\p{L}\p{N}+])(?:\+[0-9]{1,3}[ .-]?(?:\([0-9]{1,4}\)[ .-]?)?[0-9]{2,4}(?:[ .-]?[0-9]{2,4}){1,4}"
-         r"|\([0-9]{3}\) ?[0-9]{3}[ .-][0-9]{4}|[0-9]{3}[.-][0-9]{3}[.-][0-9]{4})(?![\p{L}\p{N}])")
+         r"|\([0-9]{3}\) ?[0-9]{3}[ .-][0-9]{4}|[0-9]{3}[.-][0-9]{3}[.-][0-9]{4}"
+         r"|[2-9][0-9]{2}[2-9][0-9]{6})(?![\p{L}\p{N}])")
 CARD = r"(?<![\p{L}\p{N}])[0-9]{4}(?:[ -]?[0-9]{4}){2}[ -]?[0-9]{1,7}(?![\p{L}\p{N}])"
 CREDENTIAL = (r"(?<![\p{L}\p{N}])AKIA[0-9A-Z]{16}(?![\p{L}\p{N}])"
-              r"|(?<=(?i:password|passwd|secret|token|api_key|apikey)\s{0,2}[=:]\s{0,2}[\"']?)(?![\"'])[^\s\"'=:]{6,}+")
-DETECTED = "|".join((EMAIL, ADDRESS, CARD, PHONE, CREDENTIAL))
+              r"|(?<=(?i:password|passwd|secret|token|api_key|apikey)\s{0,2}[=:]\s{0,2}[\"']?)(?![\"'])[^\s\"'=:]{6,}+"
+              r"|(?<=(?i:bearer)\s{1,2})(?=[A-Za-z._~+/-]*[0-9])[A-Za-z0-9._~+/-]{16,}+=*")
+DETECTED = "|".join((EMAIL, ADDRESS, ADDRESS_V6, ACCOUNT, SOCIAL_SECURITY, CARD, PHONE, CREDENTIAL))
+
+# Words that stand after "password:" in forms and messages, where no secret is told.
+NO_SECRETS = ("changed", "disabled", "enabled", "encrypted", "expired", "forgotten", "hidden", "incorrect", "invalid",
+              "mandatory", "missing", "optional", "protected", "required", "string", "unknown", "updated")
 
 # A credential that someone has already blotted out, such as ********, tells nothing.
 MASK = r"^([^\p{L}\p{N}])\1*$"
@@ -38,6 +53,8 @@ SAME_LENGTH_ATTEMPTS = 8
 # Forms of address by the gender they tell.
 MALE = ("Mr", "Herr", "Herrn", "Monsieur", "Señor", "Sr", "господин", "κύριος")
 FEMALE = ("Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora", "Sra", "госпожа", "κυρία")
+NEUTRAL = ("Dr", "Prof", "Professor", "Professorin", "доктор")
+TITLES = MALE + FEMALE + NEUTRAL
 _NAME = r"\p{Lu}[\p{L}'-]*\p{Ll}(?![\p{L}])"
 
 # Syllables of made-up names: starts, middles, and endings for men, women and families, by script.
@@ -99,6 +116,21 @@ def _card(value: Column, attempt: int, secret: str) -> Column:
     return F.concat(mixed, check.cast("string"))
 
 
+def _account_remainder(account: Column) -> Column:
+    """Remainder by 97 of an IBAN, read as a number with its first four characters last; 1 for a valid one."""
+    plain = F.replace(account, F.lit(" "), F.lit(""))
+    turned = F.concat(F.substr(plain, F.lit(5)), F.substring(plain, 1, 4))
+    return F.aggregate(F.split(turned, ""), F.lit(0), lambda rest, c: F.when(
+        c.rlike("[0-9]"), (rest * 10 + F.ascii(c) - 48) % 97).otherwise((rest * 100 + F.ascii(c) - 55) % 97))
+
+
+def _account(value: Column, attempt: int, secret: str) -> Column:
+    """An account of the same country and layout with right check digits."""
+    mixed = F.concat(_same_format(F.substr(value, F.lit(5)), attempt, secret), _growth(value, attempt, secret))
+    check = 98 - _account_remainder(F.concat(F.substring(value, 1, 2), F.lit("00"), mixed))
+    return F.concat(F.substring(value, 1, 2), F.lpad(check.cast("string"), 2, "0"), mixed)
+
+
 def _name(value: Column, kind: Column, attempt: int, secret: str) -> Column:
     """A made-up name of the value's script with an ending for its gender or for a family."""
     def made(script: str) -> Column:
@@ -129,6 +161,10 @@ def surrogate(attempt: int, secret: str) -> Column:
     return (F.when(kind == "email", F.concat(_same_format(F.substring_index(value, "@", 1), attempt, secret), more,
                                              F.lit("@"), _same_format(name, 0, secret), F.lit("."), host))
             .when(kind == "address", F.concat(octets, port))
+            .when(kind == "address_v6", F.concat(_same_format(value, attempt, secret, letters=6),
+                                                 F.when(more != "", F.concat(F.lit("%"), more)).otherwise("")))
+            .when(kind == "account", _account(value, attempt, secret))
+            .when(kind == "social_security", F.concat(_same_format(value, attempt, secret), more))
             .when(kind == "card", _card(value, attempt, secret))
             .when(kind == "phone", F.concat(country, _same_format(number, attempt, secret), more))
             .when(value.startswith("AKIA"), F.concat(F.lit("AKIA"), _same_format(F.substring(value, 5, 16), attempt, secret),
@@ -140,11 +176,16 @@ def surrogate(attempt: int, secret: str) -> Column:
 
 
 def _kind(value: Column) -> Column:
-    """Type of a detected value; null for a long number that is no valid card and for a mask."""
+    """Type of a detected value; null for a card or account with a wrong check digit, a mask, and a word such as "required"."""
     digits = F.regexp_replace(value, "[^0-9]", "")
+    word = F.lower(F.regexp_replace(value, r"\P{L}+$", ""))
     return (F.when(value.rlike(f"^(?:{EMAIL})$"), "email").when(value.rlike(f"^(?:{ADDRESS})$"), "address")
+            .when(value.rlike(f"^(?:{ADDRESS_V6})$"), "address_v6")
+            .when(value.rlike(f"^(?:{ACCOUNT})$"), F.when(_account_remainder(value) == 1, "account"))
+            .when(value.rlike(f"^(?:{SOCIAL_SECURITY})$"), "social_security")
             .when(value.rlike(f"^(?:{CARD})$"), F.when(_luhn_sum(digits) % 10 == 0, "card"))
-            .when(value.rlike(f"^(?:{PHONE})$"), "phone").when(~value.rlike(MASK), "credential"))
+            .when(value.rlike(f"^(?:{PHONE})$"), "phone")
+            .when(~value.rlike(MASK) & ~word.isin(*NO_SECRETS), "credential"))
 
 
 def _names(text: Column) -> Column:
@@ -156,8 +197,8 @@ def _names(text: Column) -> Column:
         return F.flatten(F.transform(words, lambda w: F.transform(w, lambda word, i: F.struct(
             word.alias("value"), F.when(i < F.size(w) - 1, gender).otherwise("family").alias("kind")))))
 
-    likely = text.rlike(rf"(?:{'|'.join(MALE + FEMALE)})\.? \p{{Lu}}")
-    return F.when(likely, F.array_distinct(F.concat(after(MALE, "male"), after(FEMALE, "female"))))
+    likely = text.rlike(rf"(?:{'|'.join(TITLES)})\.? \p{{Lu}}")
+    return F.when(likely, F.array_distinct(F.concat(after(MALE, "male"), after(FEMALE, "female"), after(NEUTRAL, "any"))))
 
 
 def _pattern(names: Column) -> Column:
@@ -195,7 +236,7 @@ def replace_personal_data(texts: DataFrame, secret: str, text: str = "text") ->
     """
     spark = texts.sparkSession
     folder = new_run_dir(spark, "surrogates")
-    likely = F.col("text").rlike(rf"[0-9@=:]|(?:{'|'.join(MALE + FEMALE)})\.? \p{{Lu}}")
+    likely = F.col("text").rlike(rf"[0-9@=:]|(?:{'|'.join(TITLES)})\.? \p{{Lu}}")
     held = texts.select(F.col(text).alias("text")).where(likely).select("text", _names(F.col("text")).alias("names"))
     held = held.withColumn("pattern", _pattern(F.col("names"))).select(
         F.md5("text").alias("same"), "names",
@@ -210,17 +251,23 @@ def replace_personal_data(texts: DataFrame, secret: str, text: str = "text") ->
 
     by_text = held.select("same", F.explode("found").alias("value")).distinct().join(surrogates, "value").groupBy(
         "same").agg(F.map_from_entries(F.collect_list(F.struct("value", "surrogate"))).alias("new"))
+    same, new, pattern = (unused_name(texts, n) for n in ("same", "new", "pattern"))
     by_text = by_text.join(held.groupBy("same").agg(F.any_value("names").alias("names")), "same").select(
-        F.col("same").alias("_same"), F.col("new").alias("_new"), _pattern(F.col("names")).alias("_pattern"))
-    pieces = F.expr(f"split(`{text}`, _pattern, -1)")
-    found = F.concat(F.regexp_extract_all(text, F.col("_pattern"), F.lit(0)), F.array(F.lit("")))
+        F.col("same").alias(same), F.col("new").alias(new), _pattern(F.col("names")).alias(pattern))
+    pieces = F.expr(f"split(`{text}`, {pattern}, -1)")
+    found = F.concat(F.regexp_extract_all(text, F.col(pattern), F.lit(0)), F.array(F.lit("")))
     joined = F.array_join(F.zip_with(pieces, found, lambda piece, value: F.concat(
-        piece, F.coalesce(F.element_at("_new", value), value))), "")
-    return texts.join(by_text, F.md5(text) == F.col("_same"), "left").withColumn(
-        text, F.when(F.col("_same").isNull(), F.col(text)).otherwise(joined)).select(
+        piece, F.coalesce(F.element_at(new, value), value))), "")
+    return texts.join(by_text, F.md5(text) == F.col(same), "left").withColumn(
+        text, F.when(F.col(same).isNull(), F.col(text)).otherwise(joined)).select(
             *(F.col(f"`{c}`") for c in texts.columns))
 
 
-def documents_with_surrogates(spark: SparkSession, tables_dir: str, secret: str = "tidepool") -> DataFrame:
-    """All documents with personal data replaced."""
-    return replace_personal_data(read_table(spark, tables_dir, "documents"), secret)
+def surrogate_key() -> str:
+    """The secret in ``SURROGATE_KEY``; without it a new random one, so that surrogates differ from run to run."""
+    return os.environ.get("SURROGATE_KEY") or secrets.token_hex(32)
+
+
+def documents_with_surrogates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents with personal data replaced under the key in ``SURROGATE_KEY``."""
+    return replace_personal_data(read_table(spark, tables_dir, "documents"), surrogate_key())
