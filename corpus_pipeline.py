@@ -19,7 +19,7 @@ from tidepool.llm.byte_pairs import decode_tokens, encode_texts
 from tidepool.llm.near_duplicates import near_duplicates
 from tidepool.llm.phrase_index import benchmark_overlap
 from tidepool.llm.quality_rules import judge_quality
-from tidepool.llm.surrogates import replace_personal_data
+from tidepool.llm.surrogates import replace_personal_data, surrogate_key
 from tidepool.session import new_run_dir
 from tidepool.sources.tables import read_table
 
@@ -53,7 +53,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def replace_private_values(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by surrogates under the key in ``SURROGATE_KEY``, and count characters anew."""
-    replaced = replace_personal_data(docs, os.environ.get("SURROGATE_KEY", "tidepool"))
+    replaced = replace_personal_data(docs, surrogate_key())
     return replaced.withColumn("n_chars", F.length("text").cast("long"))
 
 
