@@ -1,3 +1,5 @@
+import datetime as dt
+
 
 import pandas as pd
 import pytest
@@ -29,6 +31,17 @@ def test_delete_counts_rows(spark, tables_dir):
     assert kept.deleted_rows > 0
 
 
+def test_delete_keeps_rows_of_unknown_condition(spark, tmp_path):
+    rows = [(1, "returned", dt.date(2023, 12, 31)), (1, "returned", dt.date(2023, 12, 31)),
+            (2, "returned", dt.date(2024, 1, 1)), (3, "completed", dt.date(2023, 1, 1)),
+            (4, None, dt.date(2023, 1, 1)), (5, "returned", None), (None, "returned", dt.date(2023, 1, 1))]
+    spark.createDataFrame(rows, "order_id bigint, status string, order_date date").write.parquet(
+        str(tmp_path / "shop_orders.parquet"))
+    kept = orders.delete_old_returns(spark, str(tmp_path))
+    assert sorted(r.order_id for r in kept.collect()) == [2, 3, 4, 5]
+    assert kept.deleted_rows == 3
+
+
 def brute_force_timestamp_snapshots(frame: pd.DataFrame, run_times) -> list[tuple]:
     """Run the snapshot job once per run time, exactly as described, row by row."""
     open_versions: dict = {}
