@@ -70,3 +70,10 @@ def test_single_csv_file_and_refused_json(spark, tables_dir, tmp_path):
     assert len(glob.glob(str(tmp_path / "one" / "part-*.csv.gz"))) == 1
     with pytest.raises(ValueError):
         unload.unload_json(df, str(tmp_path / "j"))
+
+
+def test_key_profile_groups_one_column_at_a_time(spark):
+    rows = spark.createDataFrame([(1, "a"), (1, None), (2, None), (None, None)], "k int, s string")
+    profile = layout.distinct_value_profile(rows, ["k", "s"])
+    assert [tuple(r) for r in profile.orderBy("rank").collect()] == [("s", 1, 3, 4, 0.25, 1), ("k", 2, 1, 4, 0.5, 2)]
+    assert "Expand" not in profile._jdf.queryExecution().executedPlan().toString()

@@ -148,15 +148,18 @@ def clustering_information(table: DataFrame, column: str) -> DataFrame:
 
 
 def distinct_value_profile(table: DataFrame, columns: list[str]) -> DataFrame:
-    """Per candidate column: distinct non-NULL values, NULL rows, rows, ratio and rank."""
-    stats = table.agg(F.count(F.lit(1)).alias("_rows"),
-                      *[F.count_distinct(c).alias(f"d_{c}") for c in columns],
-                      *[F.count_if(F.col(c).isNull()).alias(f"n_{c}") for c in columns])
-    rows = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"d_{c}").alias("distinct_values"),
-                                        F.col(f"n_{c}").alias("null_rows")) for c in columns]))
-    long = stats.select("_rows", rows.alias("r")).select(
-        "r.column_name", F.col("r.distinct_values").cast("bigint").alias("distinct_values"),
-        F.col("r.null_rows").cast("bigint").alias("null_rows"), F.col("_rows").cast("bigint").alias("total_rows"))
+    """Per candidate column: distinct non-NULL values, NULL rows, rows, ratio and rank.
+
+    Each column is grouped by itself, so a task holds single values and never rows of all columns.
+    """
+    def profile(column: str) -> DataFrame:
+        values = table.groupBy(F.col(column).alias("v")).agg(F.count(F.lit(1)).alias("n"))
+        return values.agg(F.count("v").alias("distinct_values"),
+                          F.coalesce(F.sum(F.when(F.col("v").isNull(), F.col("n"))), F.lit(0)).alias("null_rows"),
+                          F.coalesce(F.sum("n"), F.lit(0)).alias("total_rows")).select(
+            F.lit(column).alias("column_name"), "distinct_values", "null_rows", "total_rows")
+
+    long = reduce(DataFrame.unionByName, map(profile, columns))
     order = Window.orderBy(F.col("distinct_values").asc(), F.col("column_name").asc())
     return long.select("column_name", "distinct_values", "null_rows", "total_rows",
                        (F.col("distinct_values") / F.col("total_rows")).cast("double").alias("ratio"),
