@@ -84,6 +84,19 @@ def order_header(docs: DataFrame) -> DataFrame:
         F.try_variant_get(d, "$.total", "bigint").alias("total"))
 
 
+def order_items(docs: DataFrame, header: DataFrame) -> DataFrame:
+    """One row per item of every document, with the order fields of its header.
+
+    Headers number as many as documents and compress well, so their stored size does not tell
+    whether they fit into memory: both sides are sorted and merged, which may spill to disk.
+    """
+    items = docs.select(*DOC_KEY, F.posexplode(stg.items_as_array(F.col("doc"))).alias("item_index", "item"))
+    lines = items.select(*DOC_KEY, F.col("item_index").cast("int"), *_item_fields(F.col("item")))
+    joined = lines.join(header.drop("total").hint("merge"), DOC_KEY)
+    return joined.select(*DOC_KEY, "item_index", "order_id", "order_date", "customer_id", "customer_email",
+                         "product", "qty", "price", (F.col("qty").cast("bigint") * F.col("price")).alias("line_amount"))
+
+
 def shred_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed documents as an order header table and an order item table.
 
@@ -93,12 +106,7 @@ def shred_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = new_run_dir(spark, "order_shred")
     docs = land_documents(spark, tables_dir)
     header = write_table(order_header(docs), os.path.join(run, "order_header"))
-    items = docs.select(*DOC_KEY, F.posexplode(stg.items_as_array(F.col("doc"))).alias("item_index", "item"))
-    lines = items.select(*DOC_KEY, F.col("item_index").cast("int"), *_item_fields(F.col("item")))
-    joined = lines.join(header.drop("total"), DOC_KEY)
-    out = joined.select(*DOC_KEY, "item_index", "order_id", "order_date", "customer_id", "customer_email",
-                        "product", "qty", "price", (F.col("qty").cast("bigint") * F.col("price")).alias("line_amount"))
-    return write_table(out, os.path.join(run, "order_items"))
+    return write_table(order_items(docs, header), os.path.join(run, "order_items"))
 
 
 WEB_ORDERS_SCHEMA = ("order_id bigint, order_date date, customer_id bigint, total bigint, item_count int, "
