@@ -125,3 +125,15 @@ def test_web_orders_defaults(spark, tables_dir, docs):
     assert {r.status for r in rows} == {"received"}
     for r in rows:
         assert r.item_count == len(items_of(expected[(r.source_file, r.file_modified, r.doc_number)]))
+
+
+def test_items_take_order_fields_without_a_broadcast(spark):
+    docs = spark.sql("""SELECT name AS file_name, TIMESTAMP_NTZ '2024-01-01' AS file_modified, n AS doc_number,
+        parse_json(doc) AS doc FROM VALUES
+        ('a', 1, '{"order_id": 7, "items": [{"product": "tea", "qty": 2, "price": 3}, {"product": "bag"}]}'),
+        ('a', 2, '{"order_id": 8, "items": {"product": "cup", "qty": 1, "price": 5}}'),
+        ('b', 1, '{"order_id": 9}') AS t(name, n, doc)""")
+    items = documents.order_items(docs, documents.order_header(docs))
+    assert sorted((r.order_id, r.item_index, r.product, r.line_amount) for r in items.collect()) == [
+        (7, 0, "tea", 6), (7, 1, "bag", None), (8, 0, "cup", 5)]
+    assert "Broadcast" not in items._jdf.queryExecution().executedPlan().toString()
