@@ -25,7 +25,7 @@ from tidepool.session import new_run_dir
 from tidepool.sources.tables import read_table
 
 SYMBOLS = "#*$%&|<>"
-REPEAT_WORDS = 8
+REPEAT_WORDS = 8  # a power of two
 BINS = 32
 CHANCE = 1e-3  # how often labels without any pattern may pass for one, over all thresholds tried at once
 # What a learned condition may look at.
@@ -55,9 +55,11 @@ def text_statistics(texts: DataFrame, text: str = "text") -> DataFrame:
     windows = counted.withColumns({
         "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
         "n_stuttered": F.size(F.expr("filter(_hashes, (h, i) -> h = get(_hashes, i - 1))")).cast("long"),
-        "_windows": F.when(F.col("n_words") > REPEAT_WORDS, F.expr(
-            f"transform(sequence(1, size(_hashes) - {REPEAT_WORDS - 1}), i -> xxhash64(slice(_hashes, i, {REPEAT_WORDS})))"))
-    }).drop("_lines", "_hashes")
+        "_windows": F.when(F.col("n_words") > REPEAT_WORDS, F.col("_hashes"))}).drop("_lines", "_hashes")
+    # A window's hash comes from those of its halves, so its width doubles in each step.
+    for half in (1 << k for k in range(REPEAT_WORDS.bit_length() - 1)):
+        windows = windows.withColumn("_windows", F.expr(
+            f"transform(slice(_windows, 1, size(_windows) - {half}), (h, i) -> xxhash64(h, get(_windows, i + {half})))"))
     # Only texts that repeat a window need to know where: equal windows stand side by side once sorted.
     ordered = windows.withColumn("_sorted", F.when(
         F.size(F.array_distinct("_windows")) < F.size("_windows"),

@@ -37,10 +37,14 @@ PHONE = (r"(?<![\p{L}\p{N}+])(?:\+[0-9]{1,3}[ .-]?(?:\([0-9]{1,4}\)[ .-]?)?[0-9]
          r"|\([0-9]{3}\) ?[0-9]{3}[ .-][0-9]{4}|[0-9]{3}[.-][0-9]{3}[.-][0-9]{4}"
          r"|[2-9][0-9]{2}[2-9][0-9]{6})(?![\p{L}\p{N}])")
 CARD = r"(?<![\p{L}\p{N}])[0-9]{4}(?:[ -]?[0-9]{4}){2}[ -]?[0-9]{1,7}(?![\p{L}\p{N}])"
+# The short conditions before a long look back follow from it; they spare most characters the search for a keyword.
 CREDENTIAL = (r"(?<![\p{L}\p{N}])AKIA[0-9A-Z]{16}(?![\p{L}\p{N}])"
-              r"|(?<=(?i:password|passwd|secret|token|api_key|apikey)\s{0,2}[=:]\s{0,2}[\"']?)(?![\"'])[^\s\"'=:]{6,}+"
-              r"|(?<=(?i:bearer)\s{1,2})(?=[A-Za-z._~+/-]*[0-9])[A-Za-z0-9._~+/-]{16,}+=*")
-DETECTED = "|".join((EMAIL, ADDRESS, ADDRESS_V6, ACCOUNT, SOCIAL_SECURITY, CARD, PHONE, CREDENTIAL))
+              r"|(?<=[=:\s\"'])(?<=[=:]\s{0,2}[\"']?)"
+              r"(?<=(?i:password|passwd|secret|token|api_key|apikey)\s{0,2}[=:]\s{0,2}[\"']?)(?![\"'])[^\s\"'=:]{6,}+"
+              r"|(?<=\s)(?<=(?i:bearer)\s{1,2})(?=[A-Za-z._~+/-]*[0-9])[A-Za-z0-9._~+/-]{16,}+=*")
+# No value starts after a digit, and only one that starts with a digit may follow a letter.
+DETECTED = (r"(?<!\p{N})(?>(?<!\p{L})|(?=[0-9]))(?:"
+            + "|".join((EMAIL, ADDRESS, ADDRESS_V6, ACCOUNT, SOCIAL_SECURITY, CARD, PHONE, CREDENTIAL)) + ")")
 
 # Words that stand after "password:" in forms and messages, where no secret is told.
 NO_SECRETS = ("changed", "disabled", "enabled", "encrypted", "expired", "forgotten", "hidden", "incorrect", "invalid",
@@ -56,6 +60,8 @@ FEMALE = ("Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora", "Sra", "го
 NEUTRAL = ("Dr", "Prof", "Professor", "Professorin", "доктор")
 TITLES = MALE + FEMALE + NEUTRAL
 _NAME = r"\p{Lu}[\p{L}'-]*\p{Ll}(?![\p{L}])"
+ADDRESSED = (rf"(?<!\p{{L}})(?=[{''.join(sorted({t[0] for t in TITLES}))}])"
+             rf"(?:{'|'.join(TITLES)})\.? \p{{Lu}}")
 
 # Syllables of made-up names: starts, middles, and endings for men, women and families, by script.
 SYLLABLES = {
@@ -197,7 +203,7 @@ def _names(text: Column) -> Column:
         return F.flatten(F.transform(words, lambda w: F.transform(w, lambda word, i: F.struct(
             word.alias("value"), F.when(i < F.size(w) - 1, gender).otherwise("family").alias("kind")))))
 
-    likely = text.rlike(rf"(?:{'|'.join(TITLES)})\.? \p{{Lu}}")
+    likely = text.rlike(ADDRESSED)
     return F.when(likely, F.array_distinct(F.concat(after(MALE, "male"), after(FEMALE, "female"), after(NEUTRAL, "any"))))
 
 
@@ -236,7 +242,7 @@ def replace_personal_data(texts: DataFrame, secret: str, text: str = "text") ->
     """
     spark = texts.sparkSession
     folder = new_run_dir(spark, "surrogates")
-    likely = F.col("text").rlike(rf"[0-9@=:]|(?:{'|'.join(TITLES)})\.? \p{{Lu}}")
+    likely = F.col("text").rlike(f"[0-9@=:]|{ADDRESSED}")
     held = texts.select(F.col(text).alias("text")).where(likely).select("text", _names(F.col("text")).alias("names"))
     held = held.withColumn("pattern", _pattern(F.col("names"))).select(
         F.md5("text").alias("same"), "names",
