@@ -7,6 +7,7 @@ from collections import Counter
 
 import pytest
 
+from tidepool.llm.components import connected_components
 from tidepool.llm.near_duplicates import document_near_duplicates, near_duplicates
 from tidepool.llm.phrase_index import benchmark_overlap, build_index, document_contamination, search
 from tidepool.sources.tables import read_table
@@ -87,6 +88,28 @@ def test_repeated_keys_of_near_duplicates(spark):
         (1, 1, False), (1, 1, True), (5, 1, False), (5, 5, True), (7, 5, False), (9, 9, False), (9, 9, True)]
 
 
+def test_components_of_chains_and_hubs(spark, tmp_path):
+    """Made up: a chain in random order, hubs amid their neighbours, repeated links and a loop."""
+    chain = random.Random(3).sample(range(50), 50)
+    links = [*zip(chain, chain[1:]), *((130, k) for k in range(100, 160)), (200, 201), (201, 200), (300, 300)]
+    found = connected_components(spark.createDataFrame(links, "a long, b long"), f"{tmp_path}/steps").collect()
+    assert sorted((r.node, r.component) for r in found) == [
+        *((k, 0) for k in range(50)), *((k, 100) for k in range(100, 160)), (200, 200), (201, 200)]
+
+
+def test_stars_are_settled_at_once(spark, tmp_path):
+    """Links that already lead to the smallest node take no round, which keeps the number of Spark jobs low."""
+    links = spark.createDataFrame([(k, k % 5) for k in range(5, 100)], "a long, b long")
+    spark.sparkContext.setJobGroup("stars", "components of stars")
+    try:
+        found = connected_components(links, f"{tmp_path}/steps")
+        jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("stars")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert {(r.node, r.component) for r in found.collect()} == {(k, k % 5) for k in range(100)}
+    assert 0 < len(jobs) <= 10
+
+
 @pytest.fixture(scope="module")
 def words_of():
     return lambda text: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lowered(text))

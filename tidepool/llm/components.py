@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,28 +13,24 @@ def connected_components(edges: DataFrame, folder: str) -> DataFrame:
 
     Every round links each node's larger neighbours, then its smaller ones, to
     the smallest node around it, which halves the depth of chains, until only
-    stars remain.  Each round is written under ``folder``.  Returns (node, component);
-    nodes without edges don't appear.
+    stars remain.  Each step is written under ``folder``, so that no plan grows and
+    none is computed twice.  Returns (node, component); nodes without edges don't appear.
     """
     spark = edges.sparkSession
-    current = edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    current.write.parquet(f"{folder}/stars_0")
-    current, before, turn = spark.read.parquet(f"{folder}/stars_0"), None, 0
-    while True:
-        turn += 1
-        both = current.union(current.select("b", "a"))
-        centre = both.groupBy("a").agg(F.least("a", F.min("b")).alias("low"))
-        large = both.join(centre, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).union(
-            centre.where("a > low").select("a", F.col("low").alias("b")))
-        large = large.where("a <> b").distinct()
-        centre = large.groupBy("a").agg(F.min("b").alias("low"))
-        small = large.join(centre, "a")
-        current = small.where("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b")).union(
-            centre.select("a", F.col("low").alias("b"))).distinct()
-        current.write.parquet(f"{folder}/stars_{turn}")
-        current = spark.read.parquet(f"{folder}/stars_{turn}")
-        state = current.agg(F.count("*"), F.countDistinct("a"), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first()
-        if state == before:
-            return current.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
-                current.select("b", "b").distinct())
-        before = state
+
+    def saved(frame: DataFrame, name: str) -> DataFrame:
+        frame.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
+    links = edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    for turn in count():
+        links = saved(links, f"links_{turn}")
+        ends = links.select(F.explode(F.expr("array(struct(a as node, b as other), struct(b as node, a as other))")).alias("end"))
+        nodes = saved(ends.groupBy("end.node").agg(
+            F.min("end.other").alias("low"), F.max("end.other").alias("high")), f"nodes_{turn}")
+        if nodes.where("low < node and low < high").isEmpty():  # each node is the smallest around it, or has one neighbour
+            return nodes.select("node", F.least("node", "low").alias("component"))
+        lower = saved(links.join(nodes.select(F.col("node").alias("b"), "low"), "b").select(
+            "a", F.least("b", "low").alias("b")), f"lower_{turn}")
+        links = lower.join(lower.groupBy("a").agg(F.min("b").alias("low")), "a").select(
+            F.when(F.col("b") > F.col("low"), F.col("b")).otherwise(F.col("a")).alias("a"), F.col("low").alias("b")).distinct()

@@ -154,20 +154,27 @@ def _confirm(percent: int):
     return keep
 
 
-def _pairs_across_groups(shingles: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) of sets in different groups that may be similar enough, by their rarest common shingle.
+def _listed_shingles(shingles: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The shingles by which sets of different groups may find each other, with how many of its set are left from there.
 
     ``shingles`` holds (id, shingle), ``sets`` (id, n, part).  All sets list their shingles in
-    one order: those found in a single group first, then from rare to frequent.  Two sets share
-    nothing before the first common shingle, so its places in both lists bound their
-    intersection.  The largest group at a shingle is never compared with itself.
+    one order: those found in a single group first, then from rare to frequent.  ``main`` is the
+    largest group at a shingle.
     """
     spread = shingles.join(sets, "id").groupBy("shingle", "part").agg(F.count("*").alias("sets")).groupBy("shingle").agg(
         F.sum("sets").alias("holders"), F.count("*").alias("parts"),
         F.max(F.struct("sets", "part"))["part"].alias("main")).where("parts > 1").drop("parts")
     from_frequent = Window.partitionBy("id").orderBy(F.desc("holders"), F.desc("shingle"))
-    listed = shingles.join(spread, "shingle").withColumn("rest", F.row_number().over(from_frequent)).join(sets, "id").where(
+    return shingles.join(spread, "shingle").withColumn("rest", F.row_number().over(from_frequent)).join(sets, "id").where(
         f"100 * rest >= {percent} * n").select("shingle", "main", "id", "n", "part", "rest")
+
+
+def _pairs_across_groups(listed: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of sets in different groups that may be similar enough, by their rarest common shingle.
+
+    Two sets share nothing before the first common shingle, so its places in both lists bound
+    their intersection.  The largest group at a shingle is never compared with itself.
+    """
     others = listed.where("part <> main").drop("main").toDF("shingle", "a", "n_a", "part_a", "rest_a")
     return others.join(listed.toDF("shingle", "main", "b", "n_b", "part_b", "rest_b"), "shingle").where(
         f"""part_a <> part_b and (part_b = main or a > b)
@@ -213,7 +220,7 @@ def near_duplicates(texts: DataFrame, percent: int = PERCENT, key: str = "doc_id
     def confirmed(pairs: DataFrame, name: str) -> DataFrame:
         with_sketch = pairs.join(sketch_of.toDF("a", "n_a", "sketch_a"), "a").join(
             sketch_of.toDF("b", "n_b", "sketch_b"), "b").select("a", "b", "n_a", "n_b", "sketch_a", "sketch_b")
-        near = with_sketch.mapInArrow(_plausible(percent), "a long, b long")
+        near = saved(with_sketch.mapInArrow(_plausible(percent), "a long, b long"), f"{name}_plausible")
         with_text = near.join(sources.toDF("a", "text_a"), "a").join(sources.toDF("b", "text_b"), "b")
         return saved(with_text.mapInArrow(_confirm(percent), "a long, b long"), name)
 
@@ -233,12 +240,14 @@ def near_duplicates(texts: DataFrame, percent: int = PERCENT, key: str = "doc_id
     mixed = grouped.groupBy("bucket").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
     unsettled = saved(grouped.join(mixed.select("bucket"), "bucket").select("id", "n", "part").distinct(), "unsettled")
     shingles = sources.join(unsettled.select("id"), "id").mapInArrow(_shingles, "id long, shingle long")
-    more = confirmed(_pairs_across_groups(shingles, unsettled, percent), "more_links")
-    components = connected_components(links.union(more), f"{folder}/all")
-
-    linked = classes.select("same", "id", "first").join(components.withColumnRenamed("node", "id"), "id", "left")
-    leads = linked.where("component is not null").groupBy("component").agg(F.min("first").alias("lead"))
-    by_class = linked.join(leads, "component", "left").select("same", F.coalesce("lead", "first").alias("lead"))
+    listed = saved(_listed_shingles(shingles, unsettled, percent), "listed")
+    more = confirmed(_pairs_across_groups(listed, percent), "more_links")
+    components = connected_components(links.union(more), f"{folder}/all").withColumnRenamed("node", "id")
+
+    first_of = classes.select("id", "first").join(components, "id").groupBy("component").agg(F.min("first").alias("lead"))
+    leads = saved(components.join(first_of, "component").select("id", "lead"), "leads")
+    by_class = classes.select("same", "id", "first").join(leads, "id", "left").select(
+        "same", F.coalesce("lead", "first").alias("lead"))
     return sketches.join(by_class, "same", "left").select(
         F.col("key").alias(key), F.col("n").alias("n_shingles"),
         F.when(F.col("key").isNotNull(), F.coalesce("lead.key", "key")).alias("component_id"),
